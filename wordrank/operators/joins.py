@@ -1,0 +1,30 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table, in rows, that is shipped to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is within ``max_rows``.
+
+    Otherwise a shuffle join is planned and adaptive execution splits skewed keys.
+    """
+    if has_at_most(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
