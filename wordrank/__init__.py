@@ -6,7 +6,7 @@ Every operator is a lazy ``DataFrame -> DataFrame`` function built from
 Spark's built-in expressions, so Catalyst plans and distributes the work.
 """
 
-from wordrank.functions.tokens import TOKEN_PATTERN, tokens_of
+from wordrank.functions.tokens import SEPARATOR_PATTERN, tokens_of
 from wordrank.operators.frequencies import sum_counts, tokenize, word_frequencies
 from wordrank.operators.ranking import (
     filter_min_count,
@@ -17,7 +17,7 @@ from wordrank.operators.ranking import (
 )
 
 __all__ = [
-    "TOKEN_PATTERN",
+    "SEPARATOR_PATTERN",
     "tokens_of",
     "tokenize",
     "word_frequencies",

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token: one or more characters that are none of space, TAB, LF, CR, FF.
-# Passed to the JVM as a literal column so Java's regex engine reads the escapes.
-TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+# Token separators: runs of space, TAB, LF, CR and FF. Java's regex engine reads the escapes.
+SEPARATOR_PATTERN = r"[ \t\n\r\f]+"
 
 # White-space-like characters that do NOT separate tokens: vertical tab, next line,
 # no-break space, ogham space mark, U+2000 to U+200B (en quad .. zero width space),
@@ -29,8 +28,12 @@ def _col(c: str | Column) -> Column:
 
 
 def tokens_of(text: str | Column) -> Column:
-    """Array of the tokens of ``text``; null text gives null (no tokens)."""
-    return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
+    """Array of the tokens of ``text`` in order; null text gives null (no tokens).
+
+    Splitting leaves an empty string before a leading separator and after a
+    trailing one (and for empty text); those are removed.
+    """
+    return F.array_remove(F.split(_col(text), SEPARATOR_PATTERN), "")
 
 
 def token_count(text: str | Column) -> Column:

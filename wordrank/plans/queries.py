@@ -20,11 +20,11 @@ from wordrank.plans.totals_store import TotalsStore
 from wordrank.sources.count_files import read_ranked_counts, read_word_counts
 from wordrank.sources.corpus import read_corpus_table
 from wordrank.sources.writers import write_counts as write_count_lines
-from wordrank.tables import load, new_work_dir
+from wordrank.tables import load, new_work_dir, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "corpus_lines")
+    return spread(load(spark, tables_dir, "corpus_lines"))
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
