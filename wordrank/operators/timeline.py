@@ -85,6 +85,9 @@ def running_top_k(deltas: DataFrame, steps: int | DataFrame, k: int, base: DataF
         ).alias("running"),
         F.lead("step").over(Window.partitionBy("word").orderBy("step")).alias("next_step"),
     )
+    # Pruning, expansion and ranking all read the events: write them once to the
+    # shared checkpoint folder instead of recounting the input for every branch.
+    events = events.checkpoint(eager=True)
     # Per word: lowest and highest count ever held, and whether it is present from the first step.
     per_word = events.groupBy("word").agg(
         F.least(F.min("running"), F.min("start")).alias("low"),
@@ -127,11 +130,13 @@ def running_top_k(deltas: DataFrame, steps: int | DataFrame, k: int, base: DataF
 
 def cumulative_top_words_by_day(lines: DataFrame, k: int = 10, ts: str = "arrived_at") -> DataFrame:
     """``[day, word, cnt]``: each day's top k with ties over everything arrived by the end of that day."""
-    days = day_range(lines, ts)
-    d0 = days.agg(F.min("day")).scalar()
+    spark = lines.sparkSession
+    first, last = lines.agg(F.min(utc_day(ts)), F.max(utc_day(ts))).first()
+    if first is None:
+        return spark.createDataFrame([], "day date, word string, cnt long")
+    n_steps = (last - first).days + 1
+    d0 = F.lit(first)
     counts = word_frequencies(lines.withColumn("day", utc_day(ts)), by=["day"])
     deltas = counts.select(F.datediff("day", d0).alias("step"), "word", F.col("cnt").alias("delta"))
-    steps = days.select(F.datediff("day", d0).alias("step"), "day")
-    ranked = running_top_k(deltas, steps.select("step"), k)
-    # One row per calendar day of the span.
-    return ranked.join(F.broadcast(steps), "step").select("day", "word", "cnt")
+    ranked = running_top_k(deltas, n_steps, k)
+    return ranked.select(F.date_add(d0, F.col("step").cast("int")).alias("day"), "word", "cnt")

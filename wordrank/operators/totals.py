@@ -71,5 +71,5 @@ def cumulative_totals_by_run(totals: DataFrame, tallies: DataFrame, runs: DataFr
     deltas = join_small(sum_counts(applied, by=["run_id"]), steps, "run_id").select(
         "step", "word", F.col("cnt").alias("delta")
     )
-    ranked = running_top_k(deltas, steps.select("step"), k, base=totals.select("word", "cnt"))
+    ranked = running_top_k(deltas, steps.count(), k, base=totals.select("word", "cnt"))
     return join_small(ranked, steps, "step").select("run_id", "word", "cnt")
