@@ -86,3 +86,19 @@ def test_top_words_matches_a_counter(spark, seed):
         assert [tuple(r) for r in top_words(df, "text", k).collect()] == expected
         got = {r.word: r.cnt for r in filter_min_count(word_frequencies(df), 3).collect()}
         assert got == {w: c for w, c in counter.items() if c >= 3}
+
+
+def test_coverage_with_a_large_tie(spark):
+    from wordrank.operators.ranking import coverage
+
+    counts = [5, 4] + [1] * 3000
+    df = counts_df(spark, counts).repartition(7)
+    rows = coverage(df, 100).collect()
+    assert len(rows) == len(counts)
+    n = sum(counts)
+    expected, running = [], 0
+    for c, w in sorted(((c, f"w{i:04d}") for i, c in enumerate(counts)), key=lambda x: (-x[0], x[1])):
+        running += c
+        expected.append((w, c, c / n, running / n))
+    assert [(r.word, r.cnt) for r in rows] == [(w, c) for w, c, _, _ in expected]
+    assert all(abs(r.share - e[2]) < 1e-12 and abs(r.cum_share - e[3]) < 1e-12 for r, e in zip(rows, expected))

@@ -127,26 +127,53 @@ def cutoff_table(counts: DataFrame, ks: Sequence[int] = (1, 10, 100, 1000, 10000
     return wide.select(F.inline(rows))
 
 
+def global_row_index(ordered: DataFrame, name: str = "row_index") -> DataFrame:
+    """``ordered`` with a 0-based position in its sort order, computed without a single-partition window.
+
+    The sorted rows are written once to the shared checkpoint folder with their
+    partition and in-partition ids; the row counts of the partitions (one row
+    per partition) then give each partition's starting offset.
+    """
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).checkpoint(eager=True)
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted table.
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_partition = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (
+        tagged.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + in_partition)
+        .drop("_pid", "_mid", "_offset")
+    )
+
+
 def coverage(counts: DataFrame, k: int = 100) -> DataFrame:
     """``[word, cnt, share, cum_share]`` for the top k with ties, in rank order.
 
     ``share`` is the word's part of all tokens and ``cum_share`` the running
     share down the ranking (count descending, then word). The tokens of all
-    higher counts come from the spectrum; only words tied on one count are
-    numbered among themselves.
+    higher counts come from the spectrum; a word's place among the words tied
+    with it comes from its global row position, so a huge tie is never
+    numbered in one task.
     """
-    depth = _spectrum_with_depth(counts).select("cnt", "tokens_above", F.col("tokens").cast("double").alias("n"))
-    kept = top_k_with_ties(counts, k)
-    within_tie = Window.partitionBy("cnt").orderBy("word")
+    depth = _spectrum_with_depth(counts).select(
+        "cnt",
+        "tokens_above",
+        (F.col("at_or_above") - F.col("words")).alias("rows_above"),
+        F.col("tokens").cast("double").alias("n"),
+    )
+    kept = top_k_with_ties(counts, k).select("word", "cnt").orderBy(F.desc("cnt"), F.asc("word"))
+    numbered = global_row_index(kept)
+    place_in_tie = F.col("row_index") - F.col("rows_above") + 1
     return (
-        kept.join(F.broadcast(depth), "cnt")
+        numbered.join(F.broadcast(depth), "cnt")
         .select(
             "word",
             "cnt",
             (F.col("cnt") / F.col("n")).alias("share"),
-            ((F.col("tokens_above") + F.col("cnt") * F.row_number().over(within_tie)) / F.col("n")).alias(
-                "cum_share"
-            ),
+            ((F.col("tokens_above") + F.col("cnt") * place_in_tie) / F.col("n")).alias("cum_share"),
         )
         .orderBy(F.desc("cnt"), F.asc("word"))
     )
