@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from wordrank.functions.count_lines import parse_line
 from wordrank.sources.count_files import read_ranked_counts, read_word_counts

@@ -1,8 +1,7 @@
 import datetime as dt
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from wordrank.operators.timeline import running_top_k
 from wordrank.plans.totals_store import TotalsStore
