@@ -373,3 +373,14 @@ def write_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "write_counts")
     write_count_lines(load(spark, tables_dir, "word_totals"), out, count_first=True)
     return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def count_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the corpus counts as ``word<TAB>count`` lines and loads them back strictly: ``[word, cnt]``.
+
+    Equal to the corpus counts whenever the writer and the loader agree on
+    every word, including words holding commas, quotes or non-ASCII text.
+    """
+    out = new_work_dir(spark, "count_file_round_trip")
+    write_count_lines(_corpus_counts(spark, tables_dir), out, count_first=False)
+    return read_word_counts(spark, out)
