@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordrank.functions.time_buckets import utc_day
-from wordrank.operators.frequencies import tokenize, word_frequencies
+from wordrank.operators.frequencies import word_frequencies
 from wordrank.operators.ranking import top_k_with_ties
 
 
@@ -43,10 +43,11 @@ def day_range(lines: DataFrame, ts: str = "arrived_at") -> DataFrame:
 
 def vocabulary_growth(lines: DataFrame, ts: str = "arrived_at") -> DataFrame:
     """``[day, new_words, distinct_words, tokens]`` per UTC day of ``ts``, cumulative."""
-    dated = lines.withColumn("day", utc_day(ts))
-    first_seen = tokenize(dated, keep=["day"]).groupBy("word").agg(F.min("day").alias("day"))
+    # One count per (day, word) feeds both the first-seen days and the daily token totals.
+    per_day = word_frequencies(lines.withColumn("day", utc_day(ts)), by=["day"])
+    first_seen = per_day.groupBy("word").agg(F.min("day").alias("day"))
     new_words = first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
-    tokens = tokenize(dated, keep=["day"]).groupBy("day").agg(F.count(F.lit(1)).alias("day_tokens"))
+    tokens = per_day.groupBy("day").agg(F.sum("cnt").alias("day_tokens"))
     days = day_range(lines, ts)
     # One row per calendar day: the running sums run over a table the size of the date span.
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
