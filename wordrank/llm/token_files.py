@@ -15,10 +15,12 @@ knows, and a task that is lost or run twice leaves no half-written file.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordrank.llm.bpe import byte_symbols
 from wordrank.llm.workers import ship_package
 
 ENTRY = np.dtype(
@@ -42,15 +45,17 @@ _UNSURE = re.compile(r" (?:\s|\Z)")
 _NEXT_WORD = re.compile(r" (?=\S)")
 
 
-class WordIds:
+class WordIds(dict):
     """Encodes texts with the tokenizers library, each distinct space-separated word once.
 
     The byte-level split pattern starts a token at every space that stands
     before a character other than white space. So a text's ids are those of its
-    parts, cut before these spaces. About ``keep`` parts are remembered.
+    parts, cut before these spaces. It also parts letters from punctuation, so a
+    word of letters goes straight to the library's merging model. The dictionary
+    keeps about ``keep`` words.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 600_000):
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -58,24 +63,32 @@ class WordIds:
         self.tokenizer, self.keep = Tokenizer.from_file(path), keep
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch([" " + w for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found))
-
-    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), 200):
-            part = [_NEXT_WORD.split(t) if _UNSURE.search(t) else t.split(" ") for t in texts[at : at + 200]]
-            heads = self.tokenizer.encode_batch([words[0] for words in part], add_special_tokens=False)
-            found = set().union(*(words[1:] for words in part))
-            if len(self.known) > self.keep:
-                self.known.clear()
-            self._learn([w for w in found if w not in self.known])
-            for head, words in zip(heads, part):
-                ids = map(self.known.__getitem__, words[1:])
-                yield np.array(head.ids, dtype="<u4").tobytes() + b"".join(ids)
+        self.merge, self.symbols = self.tokenizer.model.tokenize, byte_symbols()
+        self.marks = functools.cache(self.whole)
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        """The ids of ``word`` after a space."""
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha():
+            ids = self.whole(" " + word)
+        elif letters != word:
+            ids = self[letters] + self.marks(word[len(letters) :])
+        else:
+            coded = word if word.isascii() else "".join(map(self.symbols.__getitem__, word.encode()))
+            found = [t.id for t in self.merge(self.symbols[32] + coded)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if len(self) > self.keep:
+            self.clear()
+        first, *words = _NEXT_WORD.split(text) if _UNSURE.search(text) else text.split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
 _ENCODERS: dict[str, WordIds] = {}
@@ -88,8 +101,8 @@ def _frames(tokenizer: str, end_id: int):
         table, at = [], 0
         for rows in batches:
             frames = []
-            for doc_id, no_id, ids in zip(rows["doc_id"], rows["no_id"], words.encode(list(rows["text"]))):
-                ids += end
+            for doc_id, no_id, text in zip(rows["doc_id"], rows["no_id"], rows["text"]):
+                ids = words.encode(text) + end
                 frame = squeeze(ids)
                 table.append((doc_id, no_id, zlib.crc32(frame), at, len(frame), len(ids) // 4))
                 frames.append(frame)
