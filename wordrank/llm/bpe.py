@@ -171,22 +171,35 @@ class WordEncoder(dict):
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
+def _coder(tokenizer: str) -> WordEncoder:
+    return _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` as ``[doc_id, ids, decoded]``: the token ids of every whole text, and the text decoded from them.
+    """``[doc_id, ids]``: the token ids of every whole text.
 
     ``tokenizer`` is a file of the kind that ``WordEncoder`` reads, on a path
-    that the workers can open. A null text is empty; an empty one has no ids and
-    decodes to an empty text. Repeated rows and null ids are kept, other columns
-    ignored.
+    that the workers can open. A null text is empty; an empty one has no ids.
+    Repeated rows and null document ids are kept, other columns ignored.
     """
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
         for texts in batches:
-            ids = [coder.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(i).decode() for i in ids]})
+            yield pd.DataFrame({"ids": [_coder(tokenizer).encode(t).view("<i4") for t in texts]})
+
+    return _with_tokens(docs, encode, "ids array<int>").select("doc_id", "tokens.ids")
+
+
+def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:
+    """``[doc_id, text]`` from ``[doc_id, ids]``; null ids give an empty text."""
+    ship_package(tokens.sparkSession)
+
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in batches:
+            yield pd.Series([_coder(tokenizer).decode(np.asarray(i, dtype=np.int64)).decode() for i in ids], dtype=object)
 
-    return _with_tokens(docs, encode, "ids array<long>, decoded string").select("doc_id", "tokens.*")
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return tokens.select("doc_id", F.pandas_udf(decode, "string")(ids).alias("text"))
 
 
 def _with_tokens(docs: DataFrame, function, schema: str) -> DataFrame:
@@ -196,13 +209,13 @@ def _with_tokens(docs: DataFrame, function, schema: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``[doc_id, n_tokens, ids_sha256, decoded_sha256]``: what ``encode_documents`` gives, as digests taken beside the encoder.
+    """``[doc_id, n_tokens, ids_sha256, decoded_sha256]``: digests of every text's ids and of the text decoded from them.
 
     The ids count as little-endian unsigned 32-bit integers, the decoded text as UTF-8.
     """
 
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
+        coder = _coder(tokenizer)
         for texts in batches:
             rows = []
             for text in texts:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
-from wordrank.llm.workers import ship_package, stored
+from wordrank.llm.workers import rows_in, ship_package, stored
 
 HASHES = 48
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
@@ -129,3 +129,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> Dat
         )
         .where(F.col("containment") >= threshold)
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` without the documents that hold a test item."""
+    return rows_in(docs, find_items(docs, items, threshold), keep=False)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
-from wordrank.llm.workers import ship_package, stored
+from wordrank.llm.workers import rows_in, ship_package, stored
 
 BANDS, ROWS = 24, 5
 
@@ -203,3 +203,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     labels = named.join(names, "root").select("node", "class_id")
     return signed.select("doc_id", "text_hash", "node").join(labels, "node").select("doc_id", "text_hash", "class_id")
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class, the one with the lowest ``doc_id``."""
+    classes = near_duplicate_classes(docs, threshold)
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    # Different texts may share an id; of these, one stays too.
+    return rows_in(docs, first.groupBy("doc_id", "class_id").agg(F.min("text_hash").alias("text_hash")), keep=True)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordrank.llm import bpe, quality, shards, token_files, toxicity
+from wordrank.llm import bpe, decontamination, lattice_model, line_labels, near_duplicates, quality, shards, token_files, toxicity
 from wordrank.llm.labelled import fold
 from wordrank.tables import load, new_work_dir
 
@@ -27,7 +27,7 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "documents").select("doc_id", "text")
 
 
-def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labels of four fifths of the documents; the rest stays unseen for measuring."""
     return load(spark, tables_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
 
@@ -42,14 +42,14 @@ def write_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good, learnt from labelled documents: ``[doc_id, held_out, score, predicted]``."""
     docs = _documents(spark, tables_dir)
-    model = quality.train_quality(docs, _training_labels(spark, tables_dir))
+    model = quality.train_quality(docs, training_labels(spark, tables_dir))
     return _predicted(quality.with_quality(docs, model, "score"), GOOD_FROM)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from labelled documents: ``[doc_id, held_out, score, predicted]``."""
     docs = _documents(spark, tables_dir)
-    model = toxicity.train_toxicity(docs, _training_labels(spark, tables_dir))
+    model = toxicity.train_toxicity(docs, training_labels(spark, tables_dir))
     return _predicted(toxicity.with_toxicity(docs, model, "score"), TOXIC_FROM)
 
 
@@ -68,3 +68,28 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(_documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of it that it holds."""
+    return decontamination.find_items(_documents(spark, tables_dir), load(spark, tables_dir, "benchmark"))
+
+
+def score_text_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents, learnt from nine tenths of them; the rest is held out."""
+    docs = _documents(spark, tables_dir).withColumn("training", fold(F.col("doc_id"), 10) != 0)
+    scored = lattice_model.score_texts(docs, tokenizer_file("piece_bpe_32k.model"), "training")
+    return scored.withColumn("held_out", ~F.col("trained")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, base rules and content share of every document, and whether it is kept."""
+    docs = _documents(spark, tables_dir)
+    return line_labels.apply_rules(docs, line_labels.train_lines(docs, training_labels(spark, tables_dir)))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document: ``[doc_id, text_hash, class_id]``."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, tables_dir))

@@ -31,33 +31,37 @@ _INVERSE = np.cumprod(np.full(2 * _PIECE, np.uint64(pow(int(_MIX[0]), -1, 1 << 6
 
 
 def word_numbers(text: str) -> np.ndarray:
-    """A 64-bit number for each word of ``text``: its bytes, each with a random factor, as a polynomial.
+    """A 64-bit number for each word of ``text``."""
+    return run_numbers(np.frombuffer(text.lower().encode(), np.uint8), _IN_WORD)
+
+
+def run_numbers(raw: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each run of bytes that ``inside`` marks: the bytes, each with a random factor, as a polynomial.
 
     The polynomial runs over the whole piece, so a word's own is the difference
     between its ends, moved back to the first power.
     """
-    raw = np.frombuffer(text.lower().encode(), np.uint8)
     found = []
     while len(raw):
         end = len(raw)
         if end > 2 * _PIECE:
-            breaks = np.flatnonzero(~_IN_WORD[raw[_PIECE : 2 * _PIECE]])
+            breaks = np.flatnonzero(~inside[raw[_PIECE : 2 * _PIECE]])
             end = _PIECE + int(breaks[0]) if len(breaks) else 2 * _PIECE
         piece, raw = raw[:end], raw[end:]
-        edges = np.flatnonzero(np.diff(_IN_WORD[piece], prepend=False, append=False))
+        edges = np.flatnonzero(np.diff(inside[piece], prepend=False, append=False))
         total = np.zeros(end + 1, np.uint64)
         np.cumsum(_BYTE[piece] * _POWER[:end], out=total[1:])
         found.append((total[edges[1::2]] - total[edges[::2]]) * _INVERSE[edges[::2]])
     return mix(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """The number of every ``SHINGLE`` words in a row; fewer words make no shingle."""
-    count = len(words) - SHINGLE + 1
+def shingles(words: np.ndarray, length: int = SHINGLE) -> np.ndarray:
+    """The number of every ``length`` words in a row; fewer words make no shingle."""
+    count = len(words) - length + 1
     if count < 1:
         return np.zeros(0, np.uint64)
     total = words[:count].copy()
-    for k in range(1, SHINGLE):
+    for k in range(1, length):
         total = total * _MIX[0] + words[k : k + count]
     return mix(total)
 

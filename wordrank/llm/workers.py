@@ -8,6 +8,7 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import wordrank
 from wordrank.tables import new_work_dir
@@ -43,3 +44,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_in(docs: DataFrame, listed: DataFrame, keep: bool) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text are listed (``[doc_id, text_hash]``), or with ``keep`` false the others.
+
+    Listed rows that are repeated are returned once. The two helper columns get
+    longer names than any column of ``docs``.
+    """
+    tail = "_" * max(map(len, docs.columns))
+    row_id, row_text = f"id{tail}", f"text{tail}"
+
+    def keyed(rows: DataFrame, text_hash) -> DataFrame:
+        return rows.withColumns({row_id: F.coalesce(F.col("doc_id").cast("string"), F.lit("")), row_text: text_hash})
+
+    docs = keyed(docs, F.xxhash64(F.coalesce("text", F.lit(""))))
+    listed = keyed(listed, F.col("text_hash")).select(row_id, row_text)
+    found = docs.join(listed, [row_id, row_text], "left_semi" if keep else "left_anti")
+    return (found.dropDuplicates([row_id, row_text]) if keep else found).drop(row_id, row_text)
