@@ -160,7 +160,7 @@ def count_words(docs: DataFrame, training: str) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("t"), F.col("n")).otherwise(0)).alias("trained"))
 
 
-def fit_lattice(words: DataFrame, pieces: str, rounds: int = 4) -> Lattice:
+def fit_lattice(words: DataFrame, pieces: str, rounds: int = 3) -> Lattice:
     """The lattice that spells the different words of the training counts ``[word, trained]`` best.
 
     Each round adds up expected piece counts over all words on the workers; one
@@ -190,7 +190,7 @@ def fit_lattice(words: DataFrame, pieces: str, rounds: int = 4) -> Lattice:
     return lattice
 
 
-def score_texts(docs: DataFrame, pieces: str, training: str, frequent: int = 150_000) -> DataFrame:
+def score_texts(docs: DataFrame, pieces: str, training: str, frequent: int = 80_000) -> DataFrame:
     """``docs`` (``[doc_id, text, training]``) as ``[doc_id, trained, n_tokens, n_known, train_tokens, base_score, score]``.
 
     Both scores are log10 probabilities of the whole text, its end counted as a
