@@ -127,7 +127,8 @@ def _bags(needed: np.ndarray):
                 found, counts = bag(words)
                 repeat = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
                 bags.append(mix(np.repeat(found, counts) + repeat.astype(np.uint64)).view(np.int64))
-            yield pd.DataFrame({"node": nodes, "bag": bags})
+            if nodes:
+                yield pd.DataFrame({"node": nodes, "bag": bags})
 
     return find
 
