@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from wordrank.plans import jobs
 from wordrank.plans.program import run
-from wordrank.sources.writers import write_counts
+from wordrank.sources.count_files import read_word_counts
+from wordrank.sources.writers import marks_last, write_counts
 
 
 def part_bytes(folder) -> bytes:
@@ -67,6 +69,45 @@ def test_output_holding_the_input_is_refused(spark, corpus, tmp_path, output):
     assert sorted(os.listdir(corpus)) == sorted([".skip", "_skip", "a.txt", "b.txt.gz", "empty.txt"])
 
 
+def test_output_reached_by_a_wildcard_is_refused(spark, tmp_path):
+    for name in ("my dir", "été"):
+        (tmp_path / "g" / name).mkdir(parents=True)
+        (tmp_path / "g" / name / "a.txt").write_text("a b")
+    for name in ("my dir", "été"):
+        with pytest.raises(ValueError, match="is or contains the input"):
+            run(spark, f"{tmp_path}/g/*/a.txt", str(tmp_path / "g" / name))
+    assert (tmp_path / "g" / "my dir" / "a.txt").read_text() == "a b"
+
+
+def test_relative_output_is_refused(spark, corpus):
+    with pytest.raises(ValueError, match="is or contains the input"):
+        run(spark, str(corpus), os.path.relpath(corpus))
+    assert (corpus / "a.txt").exists()
+
+
+def test_jobs_refuse_the_folder_of_their_table(spark, tmp_path):
+    table = str(tmp_path / "my tables" / "lines")
+    spark.createDataFrame([(1, 1, 0, 0, "a\t1")], "line_id long, run_id long, part_file int, line_no long, line string").write.parquet(table)
+    lines = spark.read.parquet(table)
+    for job in (jobs.sort_job, jobs.filter_job):
+        with pytest.raises(ValueError, match="is or contains the input"):
+            job(lines, str(tmp_path / "my tables"))
+    assert lines.count() == 1
+
+
+def test_bad_line_is_quoted_unchanged(spark, tmp_path):
+    lines = spark.createDataFrame([(7, 1, "a\t1"), (8, 1, "word\t")], "line_id long, run_id long, line string")
+    with pytest.raises(ValueError, match="line_id 8: 'word\t'"):
+        jobs.sort_job(lines.repartition(2).checkpoint(), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_word_with_a_byte_order_mark_survives(spark, tmp_path):
+    words = spark.createDataFrame([("\ufeffa", 2), ("b", 1)], "word string, cnt long").coalesce(1)
+    write_counts(marks_last(words), str(tmp_path / "out"), count_first=False)
+    assert sorted(map(tuple, read_word_counts(spark, str(tmp_path / "out")).collect())) == [("b", 1), ("\ufeffa", 2)]
+
+
 def test_write_counts_rejects_unloadable_words(spark, tmp_path):
     for word in [None, "a\tb", "a\nb", "a\rb"]:
         df = spark.createDataFrame([(1, word)], "cnt long, word string")

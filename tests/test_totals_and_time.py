@@ -5,6 +5,9 @@ from collections import defaultdict
 
 from wordrank.operators.timeline import running_top_k
 from wordrank.plans.totals_store import TotalsStore
+from pyspark.sql import functions as F
+from wordrank.operators.approx import sampled_word_frequencies
+from wordrank.operators.frequencies import sum_counts as exact_sums
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -64,3 +67,16 @@ def test_running_top_k_matches_replay(spark):
         b = spark.createDataFrame(list(base.items()), "word string, cnt long") if base else None
         got = {tuple(r) for r in running_top_k(d, n_steps, 5, base=b).collect()}
         assert got == _brute_force(base, deltas, n_steps, 5)
+
+
+def test_sums_need_only_fit_in_the_end(spark):
+    top = 2**63 - 1
+    counts = spark.createDataFrame([("a", top), ("a", top), ("a", -top)], "word string, cnt long")
+    assert exact_sums(counts.coalesce(1)).first()["cnt"] == top
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    lines = spark.range(20_000).select(F.col("id").alias("line_id"), F.concat(F.lit("w"), F.col("id") % 50).alias("text"))
+    samples = [sorted(map(tuple, sampled_word_frequencies(lines.repartition(n), 0.05).collect())) for n in (4, 8)]
+    assert samples[0] == samples[1]
+    assert 800 < sum(row[1] for row in samples[0]) < 1200

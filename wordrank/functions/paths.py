@@ -13,7 +13,7 @@ def file_name(path: str | Column) -> Column:
 
 
 def is_visible(path: str | Column) -> Column:
-    """A file is visible unless its name starts with ``_`` or ``.``, as Hadoop input formats skip them."""
+    """A file is visible unless its name starts with ``_`` or ``.``, as markers and temporary files do."""
     name = file_name(path)
     return ~(name.startswith("_") | name.startswith("."))
 

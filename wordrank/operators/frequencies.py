@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.functions.tokens import tokens_of
@@ -34,6 +34,11 @@ def word_frequencies(df: DataFrame, col: str = "text", by: Sequence[str] = ()) -
     return tokenize(df, col, keep=by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def exact_sum(cnt: str) -> Column:
+    """The 64-bit sum of a column of counts. Only the whole sum must fit, not those on the way to it."""
+    return F.sum(F.col(cnt).cast("decimal(38,0)")).cast("long")
+
+
 def sum_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``[*by, word, cnt]``: partial counts ``(word, cnt)`` added up per exact word.
 
@@ -42,5 +47,5 @@ def sum_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         df.where(F.col("word").isNotNull())
         .groupBy(*by, "word")
-        .agg(F.sum(F.col("cnt").cast("long")).alias("cnt"))
+        .agg(exact_sum("cnt").alias("cnt"))
     )

@@ -6,22 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.operators.frequencies import word_frequencies
-from wordrank.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 
 
 def word_frequencies_by_file_attribute(lines: DataFrame, files: DataFrame, attr: str, keep_unmatched: bool) -> DataFrame:
     """``[attr, word, cnt]``: word counts per value of a file attribute.
 
     With ``keep_unmatched`` lines whose file is unknown fall into the null
-    group; otherwise they are dropped. A file table of checked size is
-    broadcast and joined before counting (one shuffle). A larger one is joined
-    after a first count per ``(file_id, word)``, so the join moves one row per
-    word and file instead of one per line, and adaptive execution splits the
-    share of a very large file.
+    group; otherwise they are dropped. Words are counted per file first, so the
+    join moves one row per word and file instead of one per line, and adaptive
+    execution splits the share of a very large file.
     """
-    dims = files.select("file_id", attr)
-    how = "left" if keep_unmatched else "inner"
-    if has_at_most(dims, BROADCAST_MAX_ROWS):
-        return word_frequencies(lines.join(F.broadcast(dims), "file_id", how), by=[attr])
     per_file = word_frequencies(lines, by=["file_id"])
-    return per_file.join(dims, "file_id", how).groupBy(attr, "word").agg(F.sum("cnt").cast("long").alias("cnt"))
+    joined = per_file.join(files.select("file_id", attr), "file_id", "left" if keep_unmatched else "inner")
+    return joined.groupBy(attr, "word").agg(F.sum("cnt").cast("long").alias("cnt"))

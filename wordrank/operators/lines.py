@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.functions.paths import is_visible
-from wordrank.operators.joins import join_small
 
 LINE_COLUMNS = ["line_id", "file_id", "byte_offset", "text", "written_at", "arrived_at"]
 
@@ -18,7 +17,7 @@ def visible_file_ids(files: DataFrame) -> DataFrame:
 
 def lines_of_visible_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of ``lines`` whose ``file_id`` names a visible file; other rows are dropped."""
-    return join_small(lines, visible_file_ids(files), "file_id", "left_semi")
+    return lines.join(visible_file_ids(files), "file_id", "left_semi")
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:

@@ -102,8 +102,7 @@ def word_rank(counts: DataFrame) -> DataFrame:
     """``[word, cnt, rank]`` with competition rank: 1 + the number of words with a larger count."""
     depth = _spectrum_with_depth(counts)
     ranks = depth.select("cnt", (F.col("at_or_above") - F.col("words") + 1).alias("rank"))
-    # One row per distinct count: bounded by sqrt(2 N), see the module docstring.
-    return counts.join(F.broadcast(ranks), "cnt").select("word", "cnt", "rank")
+    return counts.join(ranks, "cnt").select("word", "cnt", "rank")
 
 
 def cutoff_table(counts: DataFrame, ks: Sequence[int] = (1, 10, 100, 1000, 10000)) -> DataFrame:
@@ -168,7 +167,7 @@ def coverage(counts: DataFrame, k: int = 100) -> DataFrame:
     numbered = global_row_index(kept)
     place_in_tie = F.col("row_index") - F.col("rows_above") + 1
     return (
-        numbered.join(F.broadcast(depth), "cnt")
+        numbered.join(depth, "cnt")
         .select(
             "word",
             "cnt",

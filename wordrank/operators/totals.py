@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordrank.operators.frequencies import sum_counts
-from wordrank.operators.joins import join_small
+from wordrank.operators.frequencies import exact_sum, sum_counts
 from wordrank.operators.timeline import running_top_k
 
 
@@ -21,7 +20,7 @@ def tally_deltas(tallies: DataFrame) -> DataFrame:
         distinct_tallies(tallies)
         .where(F.col("word").isNotNull())
         .groupBy("word")
-        .agg(F.sum(F.col("cnt").cast("long")).alias("delta"), F.max("tallied_at").alias("last_tallied_at"))
+        .agg(exact_sum("cnt").alias("delta"), F.max("tallied_at").alias("last_tallied_at"))
     )
 
 
@@ -54,22 +53,23 @@ def run_tally_summary(tallies: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tallies"),
         F.count_distinct("word").alias("words"),
         F.count(F.when(F.col("word").isNull(), 1)).alias("null_words"),
-        F.sum(F.col("cnt").cast("long")).alias("net_cnt"),
+        exact_sum("cnt").alias("net_cnt"),
     )
-    return join_small(per_run, runs.select("run_id", "job", "status"), "run_id", "left").select(
+    return per_run.join(runs.select("run_id", "job", "status"), "run_id", "left").select(
         "run_id", "job", "status", "tallies", "words", "null_words", "net_cnt"
     )
 
 
 def cumulative_totals_by_run(totals: DataFrame, tallies: DataFrame, runs: DataFrame, k: int = 10) -> DataFrame:
     """``[run_id, word, cnt]``: after each run with tallies, in start order, the totals' top k with ties."""
-    applied = distinct_tallies(tallies).where(F.col("word").isNotNull())
+    applied = distinct_tallies(tallies)
+    # A run whose tallies all lack a word changes nothing, and repeats the ranking before it.
     active = runs.join(applied.select("run_id").distinct(), "run_id", "left_semi")
     # One row per run: the step order of the replay.
     order = Window.orderBy("started_at", "run_id")
     steps = active.select("run_id", (F.row_number().over(order) - 1).alias("step"))
-    deltas = join_small(sum_counts(applied, by=["run_id"]), steps, "run_id").select(
+    deltas = sum_counts(applied, by=["run_id"]).join(steps, "run_id").select(
         "step", "word", F.col("cnt").alias("delta")
     )
     ranked = running_top_k(deltas, steps.count(), k, base=totals.select("word", "cnt"))
-    return join_small(ranked, steps, "step").select("run_id", "word", "cnt")
+    return ranked.join(steps, "step").select("run_id", "word", "cnt")

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordrank.operators.frequencies import sum_counts, word_frequencies
+from wordrank.operators.frequencies import exact_sum, sum_counts, word_frequencies
 from wordrank.operators.lines import lines_of_visible_files
 from wordrank.operators.ranking import sort_by_count, top_k_with_ties, top_words
 from wordrank.operators.validation import parse_lines
-from wordrank.sources.writers import write_counts
+from wordrank.sources.output_guard import check_table_output
+from wordrank.sources.writers import marks_last, write_counts
 
 
 _KEEP = ("line_id", "run_id", "line")
@@ -26,7 +27,7 @@ def fail_on_bad_line(parsed: DataFrame) -> None:
     found = parsed.where(F.col("error").isNotNull()).select("line_id", "error", "line").limit(1).collect()
     if found:
         row = found[0]
-        raise ValueError(f"bad count line ({row['error']}), line_id {row['line_id']}: {row['line']!r}")
+        raise ValueError(f"bad count line ({row['error']}), line_id {row['line_id']}: '{row['line']}'")
 
 
 def quarantine(parsed: DataFrame, path: str) -> None:
@@ -35,19 +36,28 @@ def quarantine(parsed: DataFrame, path: str) -> None:
     bad.write.mode("overwrite").parquet(path)
 
 
-def word_count_job(lines: DataFrame, files: DataFrame, output: str) -> None:
-    """First job: count every token of the visible files' lines and write ``word<TAB>count`` lines."""
-    counts = word_frequencies(lines_of_visible_files(lines, files))
-    write_counts(counts, output, count_first=False)
+def word_count_job(lines: DataFrame, files: DataFrame, output: str, table: str) -> DataFrame:
+    """First job: count every token of the visible files' lines and write ``word<TAB>count`` lines.
+
+    The counts are stored once as Parquet at ``table`` and returned from there.
+    """
+    check_table_output(output, lines, files)
+    check_table_output(table, lines, files)
+    word_frequencies(lines_of_visible_files(lines, files)).write.mode("overwrite").parquet(table)
+    counts = lines.sparkSession.read.parquet(table)
+    write_counts(marks_last(counts), output, count_first=False)
+    return counts
 
 
 def top_words_job(lines: DataFrame, files: DataFrame, output: str, k: int = 100) -> None:
     """The whole program over a line table: visible files' top k words with ties as ``count<TAB>word`` lines."""
+    check_table_output(output, lines, files)
     write_counts(top_words(lines_of_visible_files(lines, files), "text", k), output, count_first=True)
 
 
 def sort_job(freq_lines: DataFrame, output: str) -> DataFrame:
     """Second job: word-first lines to ``count<TAB>word`` lines by descending count; any bad line fails it."""
+    check_table_output(output, freq_lines)
     parsed = parse_lines(freq_lines, count_first=False, keep=_KEEP)
     fail_on_bad_line(parsed)
     ranked = sort_by_count(parsed)
@@ -57,6 +67,7 @@ def sort_job(freq_lines: DataFrame, output: str) -> DataFrame:
 
 def filter_job(ranked_lines: DataFrame, output: str, k: int = 100) -> DataFrame:
     """Third job: count-first lines at or above the count on the k-th row; any bad line fails it."""
+    check_table_output(output, ranked_lines)
     parsed = parse_lines(ranked_lines, count_first=True, keep=_KEEP)
     fail_on_bad_line(parsed)
     kept = sort_by_count(top_k_with_ties(parsed, k))
@@ -66,6 +77,7 @@ def filter_job(ranked_lines: DataFrame, output: str, k: int = 100) -> DataFrame:
 
 def rank_lines_job(freq_lines: DataFrame, output: str, quarantine_path: str) -> DataFrame:
     """Tolerant second job: good word-first lines ranked by count, then word, then line id."""
+    check_table_output(output, freq_lines)
     parsed = parse_lines(freq_lines, count_first=False, keep=_KEEP)
     quarantine(parsed, quarantine_path)
     ranked = parsed.where(F.col("error").isNull()).select("line_id", "cnt", "word").orderBy(
@@ -77,6 +89,7 @@ def rank_lines_job(freq_lines: DataFrame, output: str, quarantine_path: str) ->
 
 def filter_lines_job(ranked_lines: DataFrame, output: str, quarantine_path: str, k: int = 100) -> DataFrame:
     """Tolerant third job: good count-first lines whose count reaches the k-th good line's count."""
+    check_table_output(output, ranked_lines)
     parsed = parse_lines(ranked_lines, count_first=True, keep=_KEEP)
     quarantine(parsed, quarantine_path)
     good = parsed.where(F.col("error").isNull()).select("line_id", "cnt", "word")
@@ -91,7 +104,7 @@ def merge_count_lines(freq_lines: DataFrame, quarantine_path: str | None = None)
     if quarantine_path is not None:
         quarantine(parsed, quarantine_path)
     good = parsed.where(F.col("error").isNull())
-    return good.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"), F.count(F.lit(1)).alias("lines"))
+    return good.groupBy("word").agg(exact_sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("lines"))
 
 
 def top_words_from_count_lines(freq_lines: DataFrame, quarantine_path: str | None = None, k: int = 100) -> DataFrame:
@@ -103,7 +116,7 @@ def top_words_from_count_lines(freq_lines: DataFrame, quarantine_path: str | Non
 def overflow_words(freq_lines: DataFrame) -> DataFrame:
     """``[word, cnt, max_line_cnt]``: words whose merged count leaves the 32-bit integer range."""
     good = parse_lines(freq_lines, count_first=False).where(F.col("error").isNull())
-    merged = good.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"), F.max("cnt").alias("max_line_cnt"))
+    merged = good.groupBy("word").agg(exact_sum("cnt").alias("cnt"), F.max("cnt").alias("max_line_cnt"))
     return merged.where((F.col("cnt") > 2_147_483_647) | (F.col("cnt") < -2_147_483_648))
 
 

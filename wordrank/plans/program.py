@@ -12,34 +12,16 @@ or ``python -m wordrank.plans.program ...``.
 from __future__ import annotations
 
 import argparse
-import os
 import sys
-from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wordrank.operators.ranking import top_words
 from wordrank.sources.corpus import read_text_corpus
+from wordrank.sources.output_guard import check_output
 from wordrank.sources.writers import write_counts
 
 
-def _path_part(uri: str) -> str:
-    parsed = urlparse(uri)
-    path = parsed.path if parsed.scheme else uri
-    if not parsed.scheme and not os.path.isabs(path):
-        path = os.path.abspath(path)
-    return os.path.normpath(path).rstrip("/") or "/"
-
-
-def check_output_path(corpus: DataFrame, input_path: str, output_path: str) -> None:
-    """Refuse an output folder that is the input or holds any input file, before anything is deleted."""
-    out = _path_part(output_path)
-    for source in [input_path, *corpus.inputFiles()]:
-        src = _path_part(source)
-        if src == out or src.startswith(out.rstrip("/") + "/"):
-            raise ValueError(f"output path {output_path!r} is or contains the input {source!r}")
-
-
 def run(spark: SparkSession, input_path: str, output_path: str, k: int = 100) -> None:
     """Write the top ``k`` words with ties of the corpus at ``input_path`` to ``output_path``.
 
@@ -47,7 +29,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, k: int = 100) ->
     also a partial one from a stopped run, is replaced.
     """
     corpus = read_text_corpus(spark, input_path)
-    check_output_path(corpus, input_path, output_path)
+    check_output(spark, input_path, output_path)
     write_counts(top_words(corpus, "text", k), output_path, count_first=True)
 
 

@@ -19,12 +19,12 @@ from wordrank.plans import jobs
 from wordrank.plans.totals_store import TotalsStore
 from wordrank.sources.count_files import read_ranked_counts, read_word_counts
 from wordrank.sources.corpus import read_corpus_table
-from wordrank.sources.writers import write_counts as write_count_lines
-from wordrank.tables import load, new_work_dir, spread
+from wordrank.sources.writers import marks_last, write_counts as write_count_lines
+from wordrank.tables import load, new_work_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(load(spark, tables_dir, "corpus_lines"))
+    return load(spark, tables_dir, "corpus_lines")
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,10 +331,9 @@ def refused_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the counting job over the visible files and returns its output lines loaded back: ``[word, cnt]``."""
-    out = new_work_dir(spark, "word_count_job")
-    jobs.word_count_job(_lines(spark, tables_dir), _files(spark, tables_dir), out)
-    return read_word_counts(spark, out)
+    """Runs the counting job over the visible files and returns the counts that it stored: ``[word, cnt]``."""
+    work = new_work_dir(spark, "word_count_job")
+    return jobs.word_count_job(_lines(spark, tables_dir), _files(spark, tables_dir), f"{work}/out", f"{work}/counts")
 
 
 def top_words_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,5 +381,5 @@ def count_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     every word, including words holding commas, quotes or non-ASCII text.
     """
     out = new_work_dir(spark, "count_file_round_trip")
-    write_count_lines(_corpus_counts(spark, tables_dir), out, count_first=False)
+    write_count_lines(marks_last(_corpus_counts(spark, tables_dir)), out, count_first=False)
     return read_word_counts(spark, out)

@@ -1,6 +1,6 @@
 WITH t AS (SELECT DISTINCT * FROM word_tallies)
 , ap AS (SELECT run_id, word, sum(cnt) AS d FROM t WHERE word IS NOT NULL AND run_id IN (SELECT run_id FROM runs) GROUP BY ALL),
-st AS (SELECT run_id, row_number() OVER (ORDER BY started_at, run_id) AS s FROM runs WHERE run_id IN (SELECT run_id FROM ap)),
+st AS (SELECT run_id, row_number() OVER (ORDER BY started_at, run_id) AS s FROM runs WHERE run_id IN (SELECT run_id FROM t)),
 dl AS (SELECT st.s, ap.word, ap.d FROM ap JOIN st USING (run_id)),
 words AS (SELECT word FROM word_totals UNION SELECT word FROM dl),
 grid AS (SELECT st.s, st.run_id, w.word FROM st CROSS JOIN words w),

@@ -2,8 +2,8 @@
 
 Text files are read with Spark's line reader, which splits on LF, CR and CRLF,
 drops a leading UTF-8 byte order mark, decodes compressed files by their
-extension and, like Hadoop input formats, skips files whose name starts with
-``_`` or ``.``.
+extension and skips markers and temporary files, whose names start with ``_``
+or ``.``.
 """
 
 from __future__ import annotations

@@ -12,17 +12,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, redistributed over all cores when its scan has fewer splits than the cluster has cores.
-
-    A large table already scans in many more splits than there are cores and
-    is returned as it is, so no shuffle is added at scale; a table stored in
-    one or a few row groups would otherwise be tokenized by a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
