@@ -117,7 +117,7 @@ class WordEncoder(dict):
     ids of about ``keep`` space-separated parts.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 900_000):
         import regex
 
         with open(path, encoding="utf-8") as f:
@@ -137,6 +137,11 @@ class WordEncoder(dict):
         self.offsets = self.lengths.cumsum() - self.lengths
 
     def __missing__(self, part: str) -> bytes:
+        letters = part.rstrip(".,;:!?")
+        if letters != part and letters.lower().isalpha():
+            # The pattern parts letters from punctuation.
+            self[part] = found = self[letters] + self[part[len(letters) :]]
+            return found
         ids: list[int] = []
         for piece in self.cut(part) if "<|" in part else [part]:
             if piece in self.special:
@@ -156,7 +161,7 @@ class WordEncoder(dict):
     def encode(self, text: str) -> np.ndarray:
         if len(self) > self.keep:
             self.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' own texts with a space between, in UTF-8: each id's bytes are copied from its offset."""
