@@ -140,9 +140,18 @@ def find_landmarks(toxic: list[str], clean: list[str], most: int) -> list[str]:
     """
 
     def holders_in(texts: list[str]) -> Counter[str]:
-        split = [list(map(marked, t.lower().split())) for t in texts]
-        pairs = {pair for words in split for pair in zip(["", *words], words)}
-        return Counter(word for _, word in pairs)
+        total, seen = Counter(), set()
+        for text in texts:
+            last = ""
+            for word in text.lower().split():
+                if (pair := hash((last, word))) not in seen:
+                    seen.add(pair)
+                    total[word] += 1
+                last = word
+        holders: Counter[str] = Counter()
+        for word, n in total.items():
+            holders[marked(word)] += n
+        return holders
 
     def counted(holders: Counter[str]) -> Counter[str]:
         total: Counter[str] = Counter()
@@ -240,12 +249,14 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, share: float, landmarks:
     often = np.array([usual[w] for w in vocabulary])[:, None] * values
     rivals = {marked(vocabulary[k]) for k in often.argmax(axis=0)[often.max(axis=0) >= 3]}
     marks = Landmarks(marks.strings + sorted(rivals - set(marks.strings)))
-    known = dict(zip(vocabulary, marks.features(vocabulary)))
+    values = marks.features(vocabulary)
+    known = {vocabulary[k]: values[k] for k in np.flatnonzero(values.any(axis=1))}
+    nothing = np.zeros(len(marks.strings))
     # Nyström: in the space of the landmarks the kernel is a scalar product.
     values, vectors = np.linalg.eigh(marks.between() + 1e-3 * np.eye(len(marks.strings)))
     to_space = vectors / np.sqrt(np.maximum(np.abs(values), 1e-3))
     owner = np.array([k for k, text in enumerate(split) for _ in text])
-    x = np.array([sum(known[w] for w in s) for text in split for s in text], dtype=float)
+    x = np.array([sum((known[w] for w in s if w in known), nothing) for text in split for s in text])
     y = labels[owner]
     clean, weights = np.flatnonzero(y == 0), np.ones(len(marks.strings))
     for _ in range(4):
@@ -260,7 +271,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, share: float, landmarks:
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500, max_chars: int = 20_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200, max_chars: int = 20_000) -> ToxicityModel:
     """A model from ``labels`` (``[doc_id, toxic]``, 1 toxic and 0 clean) and the texts of ``docs``.
 
     It learns from at most ``per_class`` texts of each class, of at most
