@@ -55,7 +55,7 @@ class WordIds(dict):
     keeps about ``keep`` words.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 450_000):
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -70,16 +70,20 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        """The ids of ``word`` after a space."""
+        """The ids of ``word`` after a space, or after the line feed that it starts with."""
+        before, feed, after = word.partition("\n")
+        if before and after and not after[0].isspace() and not before[-1].isspace():
+            return self[before] + self[feed + after]
         letters = word.rstrip(".,;:!?")
-        if not letters.isalpha():
-            ids = self.whole(" " + word)
+        plain = letters.removeprefix("\n")
+        if not plain.isalpha():
+            ids = self.whole(word if word[:1] == "\n" else " " + word)
         elif letters != word:
             ids = self[letters] + self.marks(word[len(letters) :])
         else:
-            coded = word if word.isascii() else "".join(map(self.symbols.__getitem__, word.encode()))
-            found = [t.id for t in self.merge(self.symbols[32] + coded)]
-            ids = struct.pack(f"<{len(found)}I", *found)
+            coded = plain if plain.isascii() else "".join(map(self.symbols.__getitem__, plain.encode()))
+            found = [t.id for t in self.merge(coded if feed else self.symbols[32] + coded)]
+            ids = (self.marks(feed) if feed else b"") + struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
@@ -87,6 +91,7 @@ class WordIds(dict):
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if len(self) > self.keep:
             self.clear()
+        # A space before white space stays with it, so no part starts with a line feed here.
         first, *words = _NEXT_WORD.split(text) if _UNSURE.search(text) else text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
