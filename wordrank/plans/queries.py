@@ -210,6 +210,16 @@ def top_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_k_with_ties(word_frequencies_by_day(spark, tables_dir), 20, by=["day"])
 
 
+def top_words_by_file_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's top 10 words with ties and their share of its tokens: ``[file_id, word, cnt, share]``."""
+    counts = count_words(_lines(spark, tables_dir), by=["file_id"])
+    tokens = counts.groupBy("file_id").agg(F.sum("cnt").alias("tokens"))
+    top = ranking.top_k_with_ties(counts, 10, by=["file_id"])
+    return top.join(tokens, top["file_id"].eqNullSafe(tokens["file_id"])).select(
+        top["file_id"], "word", "cnt", (F.col("cnt") / F.col("tokens")).alias("share")
+    )
+
+
 def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``[word, files, cnt]``."""
     return profile.word_file_frequency(_lines(spark, tables_dir))
