@@ -60,4 +60,6 @@ def test_ranked_order_check(spark):
     df = spark.createDataFrame([(i, r, p, n, l) for i, (r, p, n, l) in enumerate(lines)],
                                "line_id long, run_id long, part_file int, line_no long, line string")
     got = sorted(tuple(r) for r in ranked_order_check(df).collect())
+    for range_lines in (1, 2, 3):
+        assert sorted(tuple(r) for r in ranked_order_check(df, range_lines).collect()) == got
     assert got == [(1, 0, 5, 1, 3, False), (1, 1, 2, 0, None, True)]

@@ -102,3 +102,17 @@ def test_coverage_with_a_large_tie(spark):
         expected.append((w, c, c / n, running / n))
     assert [(r.word, r.cnt) for r in rows] == [(w, c) for w, c, _, _ in expected]
     assert all(abs(r.share - e[2]) < 1e-12 and abs(r.cum_share - e[3]) < 1e-12 for r, e in zip(rows, expected))
+
+
+def test_kth_count_of_counts_of_any_size(spark):
+    top = 2**63 - 1
+    wide = [top, top, top - 1, 2**40 + 5, 2**40, 70_000, 3, 0, -1, -70_000, -(2**40), -(2**63)]
+    counts = spark.createDataFrame([(f"w{i}", c) for i, c in enumerate(wide)] + [("none", None)], "word string, cnt long")
+    for k in range(1, len(wide) + 1):
+        assert kth_count(counts, k).first()["threshold"] == wide[k - 1]
+    assert kth_count(counts, len(wide) + 1).first()["threshold"] == 0
+
+
+def test_kth_count_of_many_distinct_counts(spark):
+    counts = spark.range(200_000).selectExpr("cast(id as string) word", "id * 1000003 cnt")
+    assert kth_count(counts, 150_000).first()["threshold"] == 50_000 * 1000003

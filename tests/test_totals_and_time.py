@@ -3,7 +3,7 @@ import random
 from collections import defaultdict
 
 
-from wordrank.operators.timeline import running_top_k
+from wordrank.operators.timeline import count_spans, cutoff_floors, reached_steps, running_top_k
 from wordrank.plans.totals_store import TotalsStore
 from pyspark.sql import functions as F
 from wordrank.operators.approx import sampled_word_frequencies
@@ -69,6 +69,26 @@ def test_running_top_k_matches_replay(spark):
         assert got == _brute_force(base, deltas, n_steps, 5)
 
 
+def test_running_top_k_repeats_no_word_below_the_cutoff(spark):
+    """The first step has a single word, fewer than k; 20,000 others follow."""
+    first = spark.createDataFrame([(0, "first", 1)], "step int, word string, delta long")
+    many = spark.range(20_000).select(
+        F.lit(1).alias("step"), F.concat(F.lit("w"), "id").alias("word"), (F.col("id") % 1000 + 1).alias("delta")
+    )
+    deltas = first.unionByName(many)
+    spans = count_spans(deltas, 30)
+    repeated = reached_steps(spans, cutoff_floors(spans, 30, 10)).count()
+    result = running_top_k(deltas, 30, 10)
+    # 20 words share the highest count.
+    assert repeated == result.count() == 1 + 29 * 20
+
+
+def test_running_top_k_without_steps_or_words(spark):
+    none = spark.createDataFrame([], "step int, word string, delta long")
+    assert running_top_k(none, 0, 3).count() == 0
+    assert running_top_k(none, 4, 3).count() == 0
+
+
 def test_sums_need_only_fit_in_the_end(spark):
     top = 2**63 - 1
     counts = spark.createDataFrame([("a", top), ("a", top), ("a", -top)], "word string, cnt long")

@@ -6,11 +6,14 @@ than k words) and every word with a count of at least ``T`` is kept, so ties
 at ``T`` can give more than k rows.
 
 ``T`` is found from the frequency spectrum -- one row per distinct count with
-the number of words having it -- instead of by sorting the vocabulary. The
-spectrum of a table whose counts add up to ``N`` has at most ``sqrt(2 N)``
-rows (distinct positive counts ``c1 < c2 < ... < cd`` satisfy
-``d (d + 1) / 2 <= N``), so it is small at any scale, any ``k`` works without
-moving the vocabulary into one task, and tied words stay distributed.
+the number of words having it -- instead of by sorting the vocabulary. Summed
+tallies can have as many distinct counts as words, so the search reads the
+spectrum 16 bits of the count at a time and no task sees more than 65,536
+groups. Any ``k`` works, and tied words stay distributed.
+
+Ranks and shares need every distinct count in order. They take counts of words
+in a corpus: distinct positive counts that add up to ``N`` number at most
+``sqrt(2 N)``.
 """
 
 from __future__ import annotations
@@ -66,11 +69,22 @@ def cutoffs(counts: DataFrame, k: int = 100, by: Sequence[str] = ()) -> DataFram
 def kth_count(counts: DataFrame, k: int = 100) -> DataFrame:
     """One row ``[threshold]``: the k-th largest count with repeats, or 0 with fewer than k words."""
     _check_k(k)
-    depth = _spectrum_with_depth(counts)
-    # A global aggregate always yields exactly one row, also for an empty table.
-    return depth.agg(
-        F.coalesce(F.max(F.when(F.col("at_or_above") >= k, F.col("cnt"))), F.lit(0)).cast("long").alias("threshold")
-    )
+    spectrum = count_spectrum(counts.where(F.col("cnt").isNotNull()))
+    from_top = Window.orderBy(F.desc("high")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = None
+    for low_bits in (48, 32, 16, 0):
+        high = F.shiftright(F.col("cnt").cast("long"), low_bits).alias("high")
+        if found is None:
+            part = spectrum.select(high, "words", F.lit(k).cast("long").alias("wanted"))
+        else:
+            # One row: the leading bits of the k-th count, and its place among the counts that share them.
+            same = F.shiftright(F.col("cnt").cast("long"), low_bits + 16) == F.col("found")
+            part = spectrum.join(F.broadcast(found), same).select(high, "words", "wanted")
+        groups = part.groupBy("high").agg(F.sum("words").alias("words"), F.first("wanted").alias("wanted"))
+        reached = groups.withColumn("from_top", F.sum("words").over(from_top)).where("from_top >= wanted")
+        place = F.col("wanted") - F.col("from_top") + F.col("words")
+        found = reached.agg(F.max("high").alias("found"), F.max_by(place, "high").alias("wanted"))
+    return found.select(F.coalesce("found", F.lit(0)).cast("long").alias("threshold"))
 
 
 def top_k_with_ties(counts: DataFrame, k: int = 100, by: Sequence[str] = ()) -> DataFrame:

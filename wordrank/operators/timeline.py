@@ -2,12 +2,10 @@
 
 Running top-k replays additive updates step by step (days, job runs) and
 gives the top k with ties after every step. A word's count only changes at the
-steps where it has updates, so each word is described by a handful of
-``(step, running count)`` events. Before anything is expanded per step, words
-that can never reach the ranking are pruned: ``L``, the k-th largest of the
-lowest count ever held by the words present from the first step, is a lower
-bound of every step's cutoff, so a word whose highest count stays below ``L``
-never appears. Only the survivors are carried from step to step.
+steps where it has updates, so it is described by a few spans of steps with one
+count each. The changes in how many words have about each count give a floor
+for every step's cutoff, and a span is repeated only for the steps whose floor
+it reaches.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordrank.functions.time_buckets import utc_day
-from wordrank.operators.frequencies import word_frequencies
+from wordrank.operators.frequencies import exact_sum, word_frequencies
 from wordrank.operators.ranking import top_k_with_ties
 
 
@@ -60,73 +58,90 @@ def vocabulary_growth(lines: DataFrame, ts: str = "arrived_at") -> DataFrame:
     )
 
 
-def running_top_k(deltas: DataFrame, steps: int | DataFrame, k: int, base: DataFrame | None = None) -> DataFrame:
-    """``[step, word, cnt]``: after each step, the words whose running count reaches the k-th.
+def count_spans(deltas: DataFrame, n_steps: int, base: DataFrame | None = None) -> DataFrame:
+    """``[word, lo, hi, cnt]``: the steps from ``lo`` to ``hi`` after which the word's running count is ``cnt``."""
+    updates = deltas.select("word", F.col("step").cast("int").alias("step"), "delta")
+    if base is not None:
+        updates = updates.unionByName(base.select("word", F.lit(-1).alias("step"), F.col("cnt").alias("delta")))
+    by_word = Window.partitionBy("word").orderBy("step")
+    return (
+        updates.groupBy("word", "step")
+        .agg(exact_sum("delta").alias("delta"))
+        .select(
+            "word",
+            F.greatest("step", F.lit(0)).alias("lo"),
+            (F.lead("step", 1, n_steps).over(by_word) - 1).alias("hi"),
+            F.sum("delta").over(by_word).alias("cnt"),
+        )
+        .where("lo <= hi")
+    )
+
+
+def cutoff_floors(spans: DataFrame, n_steps: int, k: int) -> DataFrame:
+    """``[step, floor]``: the k-th count after each step, rounded down to its seven leading bits.
 
-    ``deltas`` holds ``[step, word, delta]`` with ``step`` a 0-based step index;
-    ``steps`` is the number of steps or a ``[step]`` table of them; ``base``
-    optionally gives starting counts ``[word, cnt]``. A word takes part from its
-    first update (from the start when it has a base count).
+    0 after steps with fewer than k words; steps before the first word are left
+    out. Rounded counts have at most some thousand values, whatever the data.
     """
-    if isinstance(steps, int):
-        n_steps = F.lit(steps)
-    else:
-        n_steps = steps.agg((F.max("step") + 1).alias("n")).scalar()
-    d = deltas.groupBy("word", "step").agg(F.sum("delta").alias("delta"))
-    starts = (base if base is not None else d.limit(0).select("word", F.col("delta").alias("cnt"))).select(
-        "word", F.col("cnt").cast("long").alias("start")
+    # Shifting rounds negative counts down, too.
+    level = F.expr(
+        "shiftleft(shiftright(cnt, greatest(length(bin(if(cnt < 0, ~cnt, cnt))) - 7, 0)),"
+        " greatest(length(bin(if(cnt < 0, ~cnt, cnt))) - 7, 0))"
     )
-    events = d.join(starts, "word", "full").select(
-        "word",
-        "step",
-        "start",
-        (
-            F.coalesce(F.col("start"), F.lit(0))
-            + F.sum("delta").over(Window.partitionBy("word").orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
-        ).alias("running"),
-        F.lead("step").over(Window.partitionBy("word").orderBy("step")).alias("next_step"),
+    enters = F.struct(F.col("lo").alias("step"), F.lit(1).alias("words"))
+    leaves = F.struct((F.col("hi") + 1).alias("step"), F.lit(-1).alias("words"))
+    changes = (
+        spans.select(level.alias("level"), F.inline(F.array(enters, leaves)))
+        .groupBy("level", "step")
+        .agg(F.sum("words").alias("words"))
+        .where("words != 0")
     )
-    # Pruning, expansion and ranking all read the events: write them once to the
-    # shared checkpoint folder instead of recounting the input for every branch.
-    events = events.checkpoint(eager=True)
-    # Per word: lowest and highest count ever held, and whether it is present from the first step.
-    per_word = events.groupBy("word").agg(
-        F.least(F.min("running"), F.min("start")).alias("low"),
-        F.greatest(F.max("running"), F.max("start")).alias("high"),
-        (F.max(F.col("start").isNotNull()) | (F.min("step") == 0)).alias("from_start"),
-    )
-    floor_rows = per_word.where("from_start").select(F.col("low").alias("cnt"), "word")
-    floor = top_k_with_ties(floor_rows, k).agg(
-        F.when(F.count(F.lit(1)) >= k, F.min("cnt")).alias("floor")
-    )
-    candidates = per_word.join(F.broadcast(floor), F.col("floor").isNull() | (F.col("high") >= F.col("floor")), "left_semi")
-    kept = events.join(candidates.select("word"), "word", "left_semi")
-    # Validity ranges of each count: the base count until the first update, then each running count until the next.
-    first_update = F.min("step").over(Window.partitionBy("word"))
-    spans = kept.select(
-        "word",
-        F.when(F.col("start").isNotNull() & (F.col("step").isNull() | (F.col("step") == first_update)), F.col("start")).alias("start"),
-        first_update.alias("first_update"),
-        "step",
-        "running",
-        "next_step",
+    by_level = Window.partitionBy("level").orderBy("step")
+    held = changes.select(
+        "level",
+        F.col("step").alias("lo"),
+        (F.lead("step", 1, n_steps).over(by_level) - 1).alias("hi"),
+        F.sum("words").over(by_level).alias("words"),
+    ).where("words > 0 and lo <= hi")
+    per_step = held.select("level", "words", F.explode(F.sequence("lo", "hi")).alias("step"))
+    from_top = F.sum("words").over(Window.partitionBy("step").orderBy(F.desc("level")))
+    return (
+        per_step.withColumn("from_top", from_top)
+        .groupBy("step")
+        .agg(F.coalesce(F.max(F.when(F.col("from_top") >= k, F.col("level"))), F.lit(0)).alias("floor"))
     )
-    before = spans.where(F.col("start").isNotNull()).select(
-        "word",
-        F.lit(0).alias("lo"),
-        (F.coalesce(F.col("first_update"), n_steps) - 1).alias("hi"),
-        F.col("start").alias("cnt"),
+
+
+def reached_steps(spans: DataFrame, floors: DataFrame) -> DataFrame:
+    """``[step, word, cnt]``: each span repeated for those of its steps whose floor its count reaches."""
+    onwards = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per step, gathered in one row: a span below every floor from its first step on is dropped at once.
+    listed = (
+        floors.withColumn("least", F.min("floor").over(onwards))
+        .agg(F.array_sort(F.collect_list(F.struct("step", "floor", "least"))).alias("floors"))
+        .select("floors", F.get("floors", F.lit(0))["step"].alias("first"))
     )
-    after = spans.where(F.col("step").isNotNull()).select(
-        "word",
-        F.col("step").alias("lo"),
-        (F.coalesce(F.col("next_step"), n_steps) - 1).alias("hi"),
-        F.col("running").alias("cnt"),
+    least = F.get("floors", F.col("lo") - F.col("first"))["least"]
+    reached = F.filter(
+        F.sequence("lo", "hi"), lambda step: F.get("floors", step - F.col("first"))["floor"] <= F.col("cnt")
     )
-    expanded = before.unionByName(after).where(F.col("lo") <= F.col("hi")).select(
-        "word", F.explode(F.sequence("lo", "hi")).alias("step"), F.col("cnt").cast("long").alias("cnt")
+    return (
+        spans.join(F.broadcast(listed), F.col("cnt") >= least).select(F.explode(reached).alias("step"), "word", "cnt")
     )
-    return top_k_with_ties(expanded, k, by=["step"]).select("step", "word", "cnt")
+
+
+def running_top_k(deltas: DataFrame, n_steps: int, k: int, base: DataFrame | None = None) -> DataFrame:
+    """``[step, word, cnt]``: after each step, the words whose running count reaches the k-th.
+
+    ``deltas`` holds ``[step, word, delta]`` with ``step`` counted from 0 to
+    ``n_steps - 1``; ``base`` optionally gives starting counts ``[word, cnt]``,
+    one row per word. A word takes part from its first update (from the start
+    when it has a base count).
+    """
+    # Floors and ranking both read the spans: store them once instead of counting the input again.
+    spans = count_spans(deltas, n_steps, base).checkpoint(eager=True)
+    candidates = reached_steps(spans, cutoff_floors(spans, n_steps, k))
+    return top_k_with_ties(candidates, k, by=["step"]).select("step", "word", "cnt")
 
 
 def cumulative_top_words_by_day(lines: DataFrame, k: int = 10, ts: str = "arrived_at") -> DataFrame:
