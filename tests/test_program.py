@@ -1,3 +1,4 @@
+import functools
 import gzip
 import os
 from pathlib import Path
@@ -102,6 +103,30 @@ def test_bad_line_is_quoted_unchanged(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "job, lines, expected",
+    [
+        (jobs.sort_folder, b"b\t2\na,10\nc\t 2\t\nb\t2\n", b"10\ta\n2\tb\n2\tb\n2\tc\n"),
+        (functools.partial(jobs.filter_folder, k=2), b"2\tb\n10,a\n2\tc\n1\td\n", b"10\ta\n2\tb\n2\tc\n"),
+    ],
+)
+def test_jobs_from_files_to_files(spark, tmp_path, job, lines, expected):
+    src, out = tmp_path / "in", tmp_path / "out"
+    src.mkdir()
+    (src / "part-0").write_bytes(lines)
+    (src / "_hidden").write_bytes(b"bad\n")
+    job(spark, str(src), str(out))
+    assert part_bytes(out) == expected
+    (src / "part-1").write_bytes(b"bad\t\n")
+    with pytest.raises(ValueError, match="'bad\t'"):
+        job(spark, str(src), str(out))
+    with pytest.raises(ValueError, match="is or contains the input"):
+        job(spark, str(src), str(tmp_path))
+    with pytest.raises(PySparkException):
+        job(spark, str(tmp_path / "missing"), str(out))
+    assert part_bytes(out) == expected
+
+
 def test_word_with_a_byte_order_mark_survives(spark, tmp_path):
     words = spark.createDataFrame([("\ufeffa", 2), ("b", 1)], "word string, cnt long").coalesce(1)
     write_counts(marks_last(words), str(tmp_path / "out"), count_first=False)

@@ -6,14 +6,14 @@ than k words) and every word with a count of at least ``T`` is kept, so ties
 at ``T`` can give more than k rows.
 
 ``T`` is found from the frequency spectrum -- one row per distinct count with
-the number of words having it -- instead of by sorting the vocabulary. Summed
-tallies can have as many distinct counts as words, so the search reads the
-spectrum 16 bits of the count at a time and no task sees more than 65,536
-groups. Any ``k`` works, and tied words stay distributed.
-
-Ranks and shares need every distinct count in order. They take counts of words
-in a corpus: distinct positive counts that add up to ``N`` number at most
-``sqrt(2 N)``.
+the number of words having it -- instead of by sorting the vocabulary, so any
+``k`` works and tied words stay distributed. Summed tallies can have as many
+distinct counts as words. The search therefore reads the spectrum 16 bits of
+the count at a time, and no task sees more than 65,536 groups.
+
+Occurrences counted in a corpus have few distinct values: those that add up to
+``N`` number at most ``sqrt(2 N)``. Ranks, shares and, with ``occurrences``, the
+search for ``T`` take such counts and order the whole spectrum at once.
 """
 
 from __future__ import annotations
@@ -66,9 +66,12 @@ def cutoffs(counts: DataFrame, k: int = 100, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def kth_count(counts: DataFrame, k: int = 100) -> DataFrame:
+def kth_count(counts: DataFrame, k: int = 100, occurrences: bool = False) -> DataFrame:
     """One row ``[threshold]``: the k-th largest count with repeats, or 0 with fewer than k words."""
     _check_k(k)
+    if occurrences:
+        reached = F.when(F.col("at_or_above") >= k, F.col("cnt"))
+        return _spectrum_with_depth(counts).agg(F.coalesce(F.max(reached), F.lit(0)).cast("long").alias("threshold"))
     spectrum = count_spectrum(counts.where(F.col("cnt").isNotNull()))
     from_top = Window.orderBy(F.desc("high")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = None
@@ -87,11 +90,13 @@ def kth_count(counts: DataFrame, k: int = 100) -> DataFrame:
     return found.select(F.coalesce("found", F.lit(0)).cast("long").alias("threshold"))
 
 
-def top_k_with_ties(counts: DataFrame, k: int = 100, by: Sequence[str] = ()) -> DataFrame:
+def top_k_with_ties(
+    counts: DataFrame, k: int = 100, by: Sequence[str] = (), occurrences: bool = False
+) -> DataFrame:
     """Rows of ``counts`` whose count reaches their group's k-th count; ties at the cutoff are all kept."""
     if not by:
         # The cutoff is exactly one row, so broadcasting it is always safe.
-        threshold = F.broadcast(kth_count(counts, k))
+        threshold = F.broadcast(kth_count(counts, k, occurrences))
         return counts.join(threshold, F.col("cnt") >= threshold["threshold"], "left_semi")
     cut = cutoffs(counts, k, by).alias("cut")
     kept = counts.alias("c").join(cut, _null_safe_on(counts.alias("c"), cut, by), "inner")
@@ -177,7 +182,7 @@ def coverage(counts: DataFrame, k: int = 100) -> DataFrame:
         (F.col("at_or_above") - F.col("words")).alias("rows_above"),
         F.col("tokens").cast("double").alias("n"),
     )
-    kept = top_k_with_ties(counts, k).select("word", "cnt").orderBy(F.desc("cnt"), F.asc("word"))
+    kept = top_k_with_ties(counts, k, occurrences=True).select("word", "cnt").orderBy(F.desc("cnt"), F.asc("word"))
     numbered = global_row_index(kept)
     place_in_tie = F.col("row_index") - F.col("rows_above") + 1
     return (
@@ -194,4 +199,4 @@ def coverage(counts: DataFrame, k: int = 100) -> DataFrame:
 
 def top_words(df: DataFrame, col: str = "text", k: int = 100) -> DataFrame:
     """The k most frequent tokens of ``col`` with ties, as ``[cnt, word]`` by descending count."""
-    return sort_by_count(top_k_with_ties(word_frequencies(df, col), k))
+    return sort_by_count(top_k_with_ties(word_frequencies(df, col), k, occurrences=True))

@@ -1,4 +1,4 @@
-"""The program's three jobs over tables, and their tolerant variants.
+"""The program's three jobs over tables, two of them also from files to files, and their tolerant variants.
 
 Each job writes its result as text lines into an output folder it replaces.
 Strict jobs look for a bad input line first and fail naming it, so a failed
@@ -8,14 +8,14 @@ run writes nothing. Tolerant jobs set bad lines aside in a quarantine folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordrank.operators.frequencies import exact_sum, sum_counts, word_frequencies
 from wordrank.operators.lines import lines_of_visible_files
 from wordrank.operators.ranking import sort_by_count, top_k_with_ties, top_words
 from wordrank.operators.validation import parse_lines
-from wordrank.sources.output_guard import check_table_output
+from wordrank.sources.output_guard import check_output, check_table_output
 from wordrank.sources.writers import marks_last, write_counts
 
 
@@ -24,10 +24,10 @@ _KEEP = ("line_id", "run_id", "line")
 
 def fail_on_bad_line(parsed: DataFrame) -> None:
     """Raise naming one bad line, if ``parsed`` has any; reads no further than the first one found."""
-    found = parsed.where(F.col("error").isNotNull()).select("line_id", "error", "line").limit(1).collect()
+    found = parsed.where(F.col("error").isNotNull()).drop("word", "cnt").first()
     if found:
-        row = found[0]
-        raise ValueError(f"bad count line ({row['error']}), line_id {row['line_id']}: '{row['line']}'")
+        place = f", line_id {found['line_id']}" if "line_id" in parsed.columns else ""
+        raise ValueError(f"bad count line ({found['error']}){place}: '{found['line']}'")
 
 
 def quarantine(parsed: DataFrame, path: str) -> None:
@@ -75,6 +75,33 @@ def filter_job(ranked_lines: DataFrame, output: str, k: int = 100) -> DataFrame:
     return kept
 
 
+def _strict_folder(spark: SparkSession, input_path: str, output: str, count_first: bool) -> DataFrame:
+    """The parsed lines of the text files at ``input_path``, all good, for a job that replaces ``output``."""
+    lines = spark.read.text(input_path).withColumnRenamed("value", "line")
+    check_output(spark, input_path, output)
+    parsed = parse_lines(lines, count_first, keep=("line",))
+    fail_on_bad_line(parsed)
+    return parsed
+
+
+def sort_folder(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Second job from files to files: word-first lines to ``count<TAB>word`` lines by descending count.
+
+    A missing input, an output folder that is or holds the input, and a bad line
+    fail the job before it touches ``output``.
+    """
+    ranked = sort_by_count(_strict_folder(spark, input_path, output, count_first=False))
+    write_counts(ranked, output, count_first=True)
+    return ranked
+
+
+def filter_folder(spark: SparkSession, input_path: str, output: str, k: int = 100) -> DataFrame:
+    """Third job from files to files: count-first lines at or above the count on the k-th row; fails as ``sort_folder``."""
+    kept = sort_by_count(top_k_with_ties(_strict_folder(spark, input_path, output, count_first=True), k))
+    write_counts(kept, output, count_first=True)
+    return kept
+
+
 def rank_lines_job(freq_lines: DataFrame, output: str, quarantine_path: str) -> DataFrame:
     """Tolerant second job: good word-first lines ranked by count, then word, then line id."""
     check_table_output(output, freq_lines)

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordrank.operators import approx, lines as line_ops, profile, ranking, timeline, totals, validation
+from wordrank.operators import approx, lines as line_ops, pairs, profile, ranking, timeline, totals, validation
 from wordrank.operators.frequencies import tokenize, word_frequencies as count_words
 from wordrank.operators.grouped import word_frequencies_by_file_attribute
+from wordrank.operators.keywords import keywords
 from wordrank.plans import jobs
 from wordrank.plans.totals_store import TotalsStore
 from wordrank.sources.count_files import read_ranked_counts, read_word_counts
@@ -70,7 +71,7 @@ def sort_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kth_count(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The top-words cutoff: the count on the k-th row, ``[threshold]``."""
-    return ranking.kth_count(_corpus_counts(spark, tables_dir), k)
+    return ranking.kth_count(_corpus_counts(spark, tables_dir), k, occurrences=True)
 
 
 def word_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,6 +304,16 @@ def bad_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words with their count and lift: ``[first, second, cnt, lift]``."""
+    return pairs.word_pairs(_lines(spark, tables_dir))
+
+
+def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 words most typical of each source collection: ``[source, word, cnt, other_cnt, score]``."""
+    return keywords(word_frequencies_by_source(spark, tables_dir), "source", 100)
+
+
 def merge_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good word-first lines merged per word, ``[word, cnt, lines]``; bad lines quarantined."""
     work = new_work_dir(spark, "merge_count_files")
