@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordrank.llm.bpe import byte_symbols
-from wordrank.llm.workers import ship_package
+from wordrank.llm.workers import ship_package, stored
 
 ENTRY = np.dtype(
     [("doc_id", "<i8"), ("no_id", "<u4"), ("checksum", "<u4"), ("offset", "<u8"), ("length", "<u8"), ("ids", "<u8")]
@@ -121,7 +121,7 @@ def _frames(tokenizer: str, end_id: int):
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, file_bytes: int = 32 << 20
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, file_bytes: int = 16 << 20
 ) -> None:
     """Write the ids of every ``text``, each followed by ``end_id``, in ascending ``doc_id`` order to the new folder ``path``.
 
@@ -179,12 +179,6 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _read_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        totals = [int(seek_table(content)["ids"].sum()) for content in files["content"]]
-        yield pd.DataFrame({"file": files["file"], "total": totals})
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``[doc_id, start, n_tokens, ids_crc32]`` per document of the files below ``path``, every frame checked.
 
@@ -194,12 +188,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
     files = spark.read.format("binaryFile").load(path).where("length > 0").select(number.alias("file"), "content")
+    docs = stored(
+        files.mapInPandas(_read, "file long, doc_id long, local_start long, n_tokens long, ids_crc32 long"),
+        "token_file_entries",
+    )
     # One row per file, so the running total needs no partitions.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    first = files.mapInPandas(_read_totals, "file long, total long").select(
+    first = docs.groupBy("file").agg(F.sum("n_tokens").alias("total")).select(
         "file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first")
     )
-    docs = files.mapInPandas(_read, "file long, doc_id long, local_start long, n_tokens long, ids_crc32 long")
     return docs.join(first, "file").select(
         "doc_id", (F.col("first") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32"
     )
