@@ -187,6 +187,26 @@ def test_near_duplicates_form_classes(spark, docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_edited_copies_are_one_class_with_their_original(spark):
+    original, pick = [f"w{k}" for k in range(200)], random.Random(4)
+    texts = [(0, " ".join(original))]
+    for k in range(1, 1001):
+        words = list(original)
+        for at in pick.sample(range(10, 190), 3):
+            words[at] = f"edit{k}x{at}"
+        texts.append((k, " ".join(words)))
+    bags = [set(zip(*(text.split()[i:] for i in range(5)))) for _, text in texts]
+    linked, reached = {0}, [0]
+    while reached:
+        a = bags[reached.pop()]
+        new = [k for k, b in enumerate(bags) if k not in linked and len(a & b) >= 0.8 * len(a | b)]
+        linked.update(new)
+        reached += new
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert len(linked) > 990 and got == {k: 0 if k in linked else k for k, _ in texts}
+
+
 def test_items_are_found_in_long_documents(spark, docs, empty):
     items = [(1, prose(50, 12)), (2, prose(51, 70)), (3, "too short"), (4, None), (5, prose(52, 200))]
     table = spark.createDataFrame(items, "item_id long, text string")

@@ -8,9 +8,12 @@ form one class.
 2. Each node gets a signature: two agree in a component with a probability equal
    to their overlap. Nodes with an equal band of components share a bucket.
 3. In each bucket every node is compared with two of its members, the lowest one
-   and one that changes from band to band, never with all others. Near
-   duplicates share several buckets, each with other partners.
-4. The pairs are verified on their whole bags, and the links joined to classes.
+   and one that changes from band to band, never with all others. The pairs are
+   verified on their whole bags, and the links joined to classes.
+4. Links between these classes are then found exactly: two near duplicates share
+   one of their rarest shingles at least, so nodes of different classes that
+   share one are compared as well. Most near duplicates are in one class by then,
+   which keeps these pairs few.
 """
 
 from __future__ import annotations
@@ -20,13 +23,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
 from wordrank.llm.workers import rows_in, ship_package, stored
 
 BANDS, ROWS = 24, 5
+# Shingles are counted in this many bins, to tell common from rare ones.
+BINS = 1 << 18
+# Of the nodes that share a shingle, each is compared with about this many in one task.
+CELL = 500
 
 
 def text_node(words: np.ndarray) -> int:
@@ -45,6 +52,13 @@ def bag(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(found, return_counts=True)
 
 
+def members(shingle_bag: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A bag as a set of numbers: a repeated shingle gets another one each time."""
+    found, counts = shingle_bag
+    repeat = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+    return mix(np.repeat(found, counts) + repeat.astype(np.uint64))
+
+
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
     """BagMinHash: for each bag, the earliest points of ``size`` random processes over its weights.
 
@@ -100,18 +114,57 @@ def band_keys(signature: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        nodes, bands = [], []
-        for at in range(0, len(texts), 256):
-            words = [word_numbers(t) for t in texts[at : at + 256]]
-            nodes += map(text_node, words)
-            bands += list(band_keys(signatures([bag(w) for w in words], BANDS * ROWS)))
-        yield pd.DataFrame({"node": nodes, "bands": bands})
+def _count_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(BINS, np.int64)
+    for rows in batches:
+        for at in range(0, len(rows), 256):
+            found = np.concatenate([members(bag(word_numbers(t))) for t in rows["text"][at : at + 256]])
+            total += np.bincount((found % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"bin": used, "n": total[used]})
+
+
+def rarest(found: np.ndarray, usual: np.ndarray, threshold: float) -> np.ndarray:
+    """So many of a bag's rarest members that any bag overlapping by ``threshold`` has one of them among its own.
+
+    The bags share ``threshold`` of the larger one at least, so not all that they
+    share can come after these. That holds for any order that is the same for all
+    bags; ``usual``, the members counted in each bin, only keeps common ones out.
+    """
+    count = len(found) - int(np.ceil(threshold * len(found) - 1e-9)) + 1
+    return found[np.lexsort((found, usual[(found % np.uint64(BINS)).astype(np.int64)]))[:count]]
+
+
+def bin_counts(texts: DataFrame) -> np.ndarray:
+    """How many members of the texts' bags fall into each bin, from one text in eight: that is enough to tell common ones."""
+    part = texts.where(F.expr("pmod(xxhash64(text), 8) = 0"))
+    bins = part.mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    usual = np.zeros(BINS, np.int64)
+    usual[bins["bin"].to_numpy(dtype=np.int64)] = bins["n"].to_numpy(dtype=np.int64)
+    return usual
+
+
+def _sign(usual: np.ndarray, threshold: float):
+    """Each text's node, bands, size of its bag and the bag's rarest members."""
+
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            nodes, bands, sizes, parts = [], [], [], []
+            for at in range(0, len(texts), 256):
+                words = [word_numbers(t) for t in texts[at : at + 256]]
+                bags = [bag(w) for w in words]
+                nodes += map(text_node, words)
+                bands += list(band_keys(signatures(bags, BANDS * ROWS)))
+                for found in map(members, bags):
+                    sizes.append(len(found))
+                    parts.append(rarest(found, usual, threshold).view(np.int64))
+            yield pd.DataFrame({"node": nodes, "bands": bands, "size": sizes, "parts": parts})
+
+    return sign
 
 
 def _bags(needed: np.ndarray):
-    """The bags of texts whose node may be needed, each once per task; a repeated shingle gets other numbers."""
+    """The bags of texts whose node may be needed, each once per task."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent = set()
@@ -124,15 +177,56 @@ def _bags(needed: np.ndarray):
                     continue
                 sent.add(node)
                 nodes.append(node)
-                found, counts = bag(words)
-                repeat = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
-                bags.append(mix(np.repeat(found, counts) + repeat.astype(np.uint64)).view(np.int64))
+                bags.append(members(bag(words)).view(np.int64))
             if nodes:
                 yield pd.DataFrame({"node": nodes, "bag": bags})
 
     return find
 
 
+def pairs_between(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """``[a, b]``, ``a < b``: all nodes of different classes that may overlap by ``threshold``.
+
+    ``nodes`` has ``[node, size, parts]``, ``parts`` being the rarest members of
+    its bag; ``roots`` the classes of more than one node, ``[node, root]``. Of two
+    bags, the one whose rarest members end first shares no more than those and
+    all its others, so pairs that share too few are left out.
+    """
+    same = Window.partitionBy("part")
+    parts = nodes.select("node", "size", F.size("parts").alias("rare"), F.explode("parts").alias("part"))
+    parts = parts.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
+    parts = stored(parts.select("part", "node", "size", (F.col("size") - F.col("rare")).alias("rest")), "shared")
+    parts = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = parts.withColumns(
+        {"low": F.min("root").over(same), "high": F.max("root").over(same), "cells": F.ceil(F.count("node").over(same) / CELL)}
+    ).where("low < high")
+    parts = stored(parts.select("part", "node", "size", "rest", "root", "cells"), "parts")
+
+    def side(name: str, cell: Column) -> DataFrame:
+        return parts.select("part", cell.alias("cell"), *(F.col(c).alias(f"{c}_{name}") for c in ("node", "size", "rest", "root")))
+
+    # Every node has one cell of its shingle on the left and all of them on the right, so no task gets all pairs of a common one.
+    left, right = side("a", F.expr("pmod(xxhash64(node), cells)")), side("b", F.explode(F.expr("sequence(0L, cells - 1)")))
+    close = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
+    met = left.join(right, ["part", "cell"]).where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & close)
+    most = F.count(F.lit(1)) + F.max(F.greatest("rest_a", "rest_b"))
+    least = threshold / (1 + threshold) * F.max(F.col("size_a") + F.col("size_b")) - 1e-6
+    met = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg((most >= least).alias("enough"))
+    return met.where("enough").select("a", "b")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose whole bags overlap by ``threshold``."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = bitmap(ends, "node")
+    bags = texts.mapInPandas(_bags(needed), "node long, bag array<long>")
+    bags = stored(bags.join(ends, "node", "left_semi").groupBy("node").agg(F.any_value("bag").alias("bag")), "bags")
+    both = pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("x")), "a")
+    both = both.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return stored(both.where(shared >= threshold * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
+
+
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """``[a, b]``, ``a < b``, from ``[node, bands]``: in each bucket, every node with two of its members."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -184,22 +278,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     """
     ship_package(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = F.pandas_udf(_sign, "node long, bands array<long>")(F.col("text"))
+    texts = rows.select("text")
+    fields = "node long, bands array<long>, size int, parts array<long>"
+    signed = F.pandas_udf(_sign(bin_counts(texts), threshold), fields)(F.col("text"))
     signed = stored(
         rows.select("doc_id", F.xxhash64("text").alias("text_hash"), signed.alias("s")).select("doc_id", "text_hash", "s.*"),
         "signatures",
     )
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    pairs = stored(candidate_pairs(nodes), "candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = bitmap(ends, "node")
-    bags = rows.select("text").mapInPandas(_bags(needed), "node long, bag array<long>")
-    bags = stored(bags.join(ends, "node", "left_semi").groupBy("node").agg(F.any_value("bag").alias("bag")), "bags")
-    both = pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("x")), "a")
-    both = both.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    links = both.where(shared >= threshold * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    roots = connected(stored(links, "links"))
+    roots = connected(verified(stored(candidate_pairs(nodes), "candidates"), texts, threshold))
+    rare = signed.groupBy("node").agg(F.any_value("size").alias("size"), F.any_value("parts").alias("parts"))
+    links = verified(stored(pairs_between(rare, roots, threshold), "candidates"), texts, threshold)
+    known = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected(links.unionByName(known))
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     labels = named.join(names, "root").select("node", "class_id")
