@@ -124,6 +124,8 @@ def test_toxicity_learns_insults_and_finds_inserted_characters(spark, docs):
     assert accuracy(toxicity.with_toxicity(texts, model, "result"), labels) > 0.97
     clean, *found = model.score([prose(900, 30), "ban zwur-pel kort", "ban gronk_head kort", "ban f l i x n i t kort"])
     assert clean < 0.5 <= min(found)
+    spelled = [between.join(word) for word in insults for between in ("+", "~", "/", "_", "  ", "x")]
+    assert min(model.score([f"ban {word} kort" for word in spelled])) >= 0.5
     assert toxicity.with_toxicity(docs, model, "score").count() == len(ODD)
 
 

@@ -32,9 +32,9 @@ LENGTH, DECAY = 4, 0.7
 # Longer words are compared in pieces of this many characters, half overlapping.
 PIECE = 32
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
-# Four or more single letters with a space or a mark between each: a spelled-out word.
-_SPELLED = re.compile(r"\b\w(?:[ .*_-]\w\b){3,}")
-_BETWEEN = re.compile(r"[ .*_-]")
+# Four or more single letters with up to three other characters of one line between each: a spelled-out word.
+_SPELLED = re.compile(r"(?<![^\W\d_])[^\W\d_](?:(?:(?!\n)[\W\d_]){1,3}[^\W\d_](?![^\W\d_])){3,}")
+_BETWEEN = re.compile(r"[\W\d_]")
 # Marks for the beginning and the end of a word, so that a landmark can tell a word from a part of one.
 BEGIN, FINISH = "\x02", "\x03"
 _EDGES = " .,;:!?()[]\"'*#$%&|"
@@ -104,23 +104,28 @@ class Landmarks:
     def features(self, words: list[str]) -> np.ndarray:
         """Likeness of each word to each landmark, from the kernel value as a share of the landmark's own.
 
-        It is 0 up to one half, so that long texts don't add up chance
-        likenesses, and 1 from ``DECAY`` on, where one character is put in. A word without the landmark's letters can't reach that and
-        isn't compared; one letter may be missing from seven or more.
+        It is 0 up to one half, so that long texts don't add up chance likenesses,
+        and 1 from ``DECAY`` on, where one character is put in. More of them would fall
+        below one half, so a word's letters alone and every second character of it are
+        compared too; these count in full or not at all. A word without the landmark's letters isn't compared; one letter
+        may be missing from seven or more.
         """
         out = np.zeros((len(words), len(self.strings)), dtype=np.float32)
-        words = [marked(w) for w in words]
-        pieces = [(k, w[i : i + PIECE]) for k, w in enumerate(words) for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
+        forms = [(k, marked(w), False) for k, w in enumerate(words)]
+        forms += [(k, marked(w.strip(_EDGES)[::2]), True) for k, w in enumerate(words) if len(w) >= 2 * LENGTH - 1]
+        forms += [(k, marked(_BETWEEN.sub("", w)), True) for k, w in enumerate(words) if _BETWEEN.search(w.strip(_EDGES))]
+        pieces = [(k, w[i : i + PIECE], thin) for k, w, thin in forms for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
         pieces.sort(key=lambda p: len(p[1]))
         for at in range(0, len(pieces), 4096):
             part = pieces[at : at + 4096]
-            codes = code_points([p for _, p in part])
+            codes = code_points([p for _, p, _ in part])
             shared = np.bitwise_count(letter_sets(codes)[:, None] & self.letters)
             word, mark = np.nonzero(shared >= self.needed)
             if len(word):
                 values = subsequence_kernel(codes[word], self.codes[mark]) / self.own[mark]
-                values = np.clip((values - 0.5) / (DECAY - 0.5), 0, 1)
-                np.maximum.at(out, (np.array([k for k, _ in part])[word], mark), values)
+                likeness = np.clip((values - 0.5) / (DECAY - 0.5), 0, 1)
+                thin = np.array([t for _, _, t in part])[word]
+                np.maximum.at(out, (np.array([k for k, _, _ in part])[word], mark), np.where(thin, values >= DECAY, likeness))
         return out
 
 
