@@ -129,6 +129,15 @@ def test_toxicity_learns_insults_and_finds_inserted_characters(spark, docs):
     assert toxicity.with_toxicity(docs, model, "score").count() == len(ODD)
 
 
+def test_rare_insults_are_learnt_beside_frequent_ones():
+    rare = ["brultzig", "quompfex", "snarvolt"]
+    toxic = [f"{prose(k, 15)} {rare[k % 3] if k < 45 else 'zwurpel'} {prose(k + 5000, 15)}" for k in range(1200)]
+    clean = [prose(k + 9000, 30) for k in range(1200)]
+    model = toxicity.fit_toxicity(toxic + clean, np.repeat([1.0, 0.0], 1200), 0.5)
+    none, *found = model.score([prose(20_000, 30), *(f"ban {word} kort" for word in [*rare, "zwurpel"])])
+    assert none < 0.5 <= min(found)
+
+
 def test_rules_count_as_stated_and_reject_boilerplate(spark, docs, empty):
     def plain(text):
         words = text.encode().split()

@@ -134,25 +134,28 @@ def runs(word: str) -> set[str]:
     return {word[i : i + LENGTH] for i in range(len(word) - LENGTH + 1)} | {word[:n] for n in range(6, min(9, len(word)) + 1)}
 
 
-def find_landmarks(toxic: list[str], clean: list[str], most: int) -> list[str]:
-    """Up to ``most`` letter sequences that stand in many toxic texts and in hardly any clean one.
+def find_landmarks(toxic: list[str], clean: list[str]) -> list[str]:
+    """All letter sequences that stand in more toxic texts than chance explains, and in hardly any clean one.
 
     The most frequent one is taken each
     time and grown as long as nearly all words that hold it agree; these words
-    are then explained and left out of the next search. Words count once for each
-    different word before them, so that copies of a text add nothing. A sequence
-    must count three at least, and one for every fifty toxic texts.
+    are then explained and left out of the next search. Words count once a text,
+    and once for each different word before them, so that copies of a text add
+    nothing. A sequence must count three at least. Were it as usual in clean texts,
+    its counts would have a chance of about one in a thousand at most, whatever the
+    number of texts.
     """
 
     def holders_in(texts: list[str]) -> Counter[str]:
         total, seen = Counter(), set()
         for text in texts:
-            last = ""
+            last, new = "", set()
             for word in text.lower().split():
                 if (pair := hash((last, word))) not in seen:
                     seen.add(pair)
-                    total[word] += 1
+                    new.add(word)
                 last = word
+            total.update(new)
         holders: Counter[str] = Counter()
         for word, n in total.items():
             holders[marked(word)] += n
@@ -166,16 +169,23 @@ def find_landmarks(toxic: list[str], clean: list[str], most: int) -> list[str]:
         return total
 
     holders, usual = holders_in(toxic), counted(holders_in(clean))
-    lift, least = 20 * max(1, len(toxic)) / max(1, len(clean)), max(3, len(toxic) // 50)
-    odd = {r for r, n in counted(holders).items() if n >= least and n > lift * usual[r]}
+    lift, least = 20 * max(1, len(toxic)) / max(1, len(clean)), 3
+    share = max(1, len(toxic)) / (max(1, len(toxic)) + max(1, len(clean)))
+
+    def evidence(n: int, other: int) -> float:
+        """The log-likelihood ratio of the observed shares to those of the texts."""
+        both = n + other
+        return n * np.log(n / both / share) + (other * np.log(other / both / (1 - share)) if other else 0.0)
+
+    odd = {r for r, n in counted(holders).items() if n >= least and n > lift * usual[r] and evidence(n, usual[r]) >= np.log(1000)}
     left = {w: n for w, n in holders.items() if runs(w) & odd}
     found: list[str] = []
-    while len(found) < most:
+    while True:
         counts = Counter()
         for word, n in left.items():
             counts.update(dict.fromkeys(runs(word) & odd, n))
         grown, total = max(counts.items(), key=lambda c: (c[1], c[0]), default=("", 0))
-        if total < least:
+        if total < least or evidence(total, usual[grown]) < np.log(1000):
             break
         explained = {w: n for w, n in left.items() if grown in w}
         while len(grown) < 14:
@@ -238,12 +248,12 @@ class ToxicityModel:
         return [probability(max(0.0, s), self.curve) for s in self.worst(texts)]
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, share: float, landmarks: int = 64) -> ToxicityModel:
+def fit_toxicity(texts: list[str], labels: np.ndarray, share: float) -> ToxicityModel:
     """``share``: of toxic texts among all. Without landmarks, every text gets the probability ``share``."""
     split = [sentences(t) for t in texts]
     words = [{w for s in text for w in s} for text in split]
     toxic, clean = ([t for t, y in zip(texts, labels) if y == value] for value in (1, 0))
-    marks = Landmarks(find_landmarks(toxic, clean, landmarks))
+    marks = Landmarks(find_landmarks(toxic, clean))
     if not marks.strings:
         odds = np.clip(share, 0.01, 0.99)
         return ToxicityModel(marks, np.zeros(0), (0.0, float(np.log(odds / (1 - odds)))))
