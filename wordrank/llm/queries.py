@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordrank.llm import bpe, decontamination, lattice_model, line_labels, near_duplicates, quality, shards, token_files, toxicity
+from wordrank.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    lattice_model,
+    line_labels,
+    near_duplicates,
+    quality,
+    shards,
+    similar_sets,
+    token_alignment,
+    token_files,
+    toxicity,
+)
 from wordrank.llm.labelled import fold
 from wordrank.tables import load, new_work_dir
 
@@ -93,3 +106,19 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document: ``[doc_id, text_hash, class_id]``."""
     return near_duplicates.near_duplicate_classes(_documents(spark, tables_dir))
+
+
+def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of documents linked by nearly equal shingle sets: ``[doc_id, n_shingles, component_id]``."""
+    return similar_sets.similar_components(_documents(spark, tables_dir))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_documents(spark, tables_dir), *files)
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of them."""
+    return filter_audit.audit_filters(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
