@@ -112,7 +112,7 @@ def test_alignment_matches_byte_ranges_of_whole_texts(spark, monkeypatch):
     for doc_id, (a, b, links, groups) in found.items():
         digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
         n_best = sum(held[p] == best[p[0]] for p in links)
-        expected = (len(a), len(b), groups.count("|") if "|" not in "".join(map(str, ())) else 0, len(links), n_best, sum(held[p] for p in links), digest)
+        expected = (len(a), len(b), groups.count("|"), len(links), n_best, sum(held[p] for p in links), digest)
         assert tuple(got[doc_id])[1:] == expected, texts[(doc_id - 5) // 3]
     assert token_alignment.align_tokens(docs.where("false"), a_file, b_file).count() == 0
 

@@ -90,12 +90,14 @@ class Tokenizers:
                 end_b += len(in_b[j])
 
 
-_loaded = functools.lru_cache(maxsize=2)(Tokenizers)
+@functools.lru_cache(maxsize=2)
+def loaded(byte_file: str, piece_file: str) -> Tokenizers:
+    return Tokenizers(byte_file, piece_file)
 
 
 def parts_of(text: str) -> list[str]:
     """The parts of a text, each without the space before it; the whole text has one before it too."""
-    return _PART.split(text) if _AFTER_SPACE.search(" " + text) else text.split(" ")
+    return _PART.split(" " + text)[1:] if _AFTER_SPACE.search(" " + text) else text.split(" ")
 
 
 def groups_text(a: list[int], b: list[int], cuts: list[tuple[int, int]]) -> str:
@@ -184,7 +186,7 @@ class Block:
 
 def _blocks(byte_file: str, piece_file: str):
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizers = _loaded(byte_file, piece_file)
+        tokenizers = loaded(byte_file, piece_file)
         block, number = Block(tokenizers), TaskContext.get().partitionId() << 32
         for rows in batches:
             for at in range(0, len(rows), 100):
