@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from wordrank.plans import jobs
 from wordrank.plans.program import run
 from wordrank.sources.count_files import read_word_counts
-from wordrank.sources.writers import marks_last, write_counts
+from wordrank.sources.writers import write_counts
 
 
 def part_bytes(folder) -> bytes:
@@ -127,10 +127,32 @@ def test_jobs_from_files_to_files(spark, tmp_path, job, lines, expected):
     assert part_bytes(out) == expected
 
 
-def test_word_with_a_byte_order_mark_survives(spark, tmp_path):
-    words = spark.createDataFrame([("\ufeffa", 2), ("b", 1)], "word string, cnt long").coalesce(1)
-    write_counts(marks_last(words), str(tmp_path / "out"), count_first=False)
-    assert sorted(map(tuple, read_word_counts(spark, str(tmp_path / "out")).collect())) == [("b", 1), ("\ufeffa", 2)]
+@pytest.mark.parametrize("words", [["\ufeffa", "b"], ["\ufeffa"], ["\ufeff", "\ufeff\ufeffa"], ["b", "\ufeffa"]])
+def test_words_with_a_byte_order_mark_survive(spark, tmp_path, words):
+    counts = spark.createDataFrame([(w, k) for k, w in enumerate(words)], "word string, cnt long").coalesce(1)
+    write_counts(counts, str(tmp_path / "out"), count_first=False)
+    assert sorted(map(tuple, read_word_counts(spark, str(tmp_path / "out")).collect())) == sorted((w, k) for k, w in enumerate(words))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda lines, out, bad: jobs.rank_lines_job(lines, out, bad),
+        lambda lines, out, bad: jobs.filter_lines_job(lines, out, bad),
+        lambda lines, out, bad: jobs.merge_count_lines(lines, bad),
+        lambda lines, out, bad: jobs.top_words_from_count_lines(lines, bad),
+    ],
+)
+def test_tolerant_jobs_refuse_a_quarantine_folder_that_holds_their_table(spark, tmp_path, job):
+    table = str(tmp_path / "bad" / "lines")
+    spark.createDataFrame([(1, 1, "1\t1"), (2, 1, "a")], "line_id long, run_id long, line string").write.parquet(table)
+    lines = spark.read.parquet(table)
+    for source in (lines, lines.groupBy("line_id", "run_id", "line").count()):
+        with pytest.raises(ValueError, match="is or contains the input"):
+            job(source, str(tmp_path / "out"), str(tmp_path / "bad"))
+    assert lines.count() == 2
+    assert job(lines, str(tmp_path / "out"), str(tmp_path / "quarantine")).count() == 1
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["fields"]
 
 
 def test_write_counts_rejects_unloadable_words(spark, tmp_path):

@@ -66,6 +66,13 @@ def cutoffs(counts: DataFrame, k: int = 100, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def cutoffs_by_k(counts: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``[*by, k, threshold]``: as ``cutoffs``, for each group and ``k`` of ``wanted``; groups without words are left out."""
+    depth = _spectrum_with_depth(counts, by).join(wanted, list(by))
+    reached = F.when(F.col("at_or_above") >= F.col("k"), F.col("cnt"))
+    return depth.groupBy(*by, "k").agg(F.coalesce(F.max(reached), F.lit(0)).cast("long").alias("threshold"))
+
+
 def kth_count(counts: DataFrame, k: int = 100, occurrences: bool = False) -> DataFrame:
     """One row ``[threshold]``: the k-th largest count with repeats, or 0 with fewer than k words."""
     _check_k(k)

@@ -16,7 +16,8 @@ from wordrank.operators.lines import lines_of_visible_files
 from wordrank.operators.ranking import sort_by_count, top_k_with_ties, top_words
 from wordrank.operators.validation import parse_lines
 from wordrank.sources.output_guard import check_output, check_table_output
-from wordrank.sources.writers import marks_last, write_counts
+from wordrank.sources.writers import write_counts
+from wordrank.tables import new_work_dir
 
 
 _KEEP = ("line_id", "run_id", "line")
@@ -30,22 +31,32 @@ def fail_on_bad_line(parsed: DataFrame) -> None:
         raise ValueError(f"bad count line ({found['error']}){place}: '{found['line']}'")
 
 
-def quarantine(parsed: DataFrame, path: str) -> None:
-    """Write the bad lines of ``parsed`` with their run and reason as Parquet to ``path``."""
+def split_lines(lines: DataFrame, count_first: bool, quarantine_path: str) -> DataFrame:
+    """The good lines, ``[line_id, word, cnt]``; the bad ones go to ``quarantine_path`` with their run and reason.
+
+    Each line is parsed once, into the cluster's shared folder. ``quarantine_path`` is replaced, as a Parquet table.
+    """
+    check_table_output(quarantine_path, lines)
+    path = new_work_dir(lines.sparkSession, "parsed_lines")
+    parsed = parse_lines(lines, count_first, keep=_KEEP)
+    parsed.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line"))).write.parquet(path)
+    parsed = lines.sparkSession.read.parquet(path)
     bad = parsed.where(F.col("error").isNotNull()).select("line_id", "run_id", "line", F.col("error").alias("reason"))
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return parsed.where(F.col("error").isNull()).select("line_id", "word", "cnt")
 
 
-def word_count_job(lines: DataFrame, files: DataFrame, output: str, table: str) -> DataFrame:
+def word_count_job(lines: DataFrame, files: DataFrame, output: str, table: str, part_files: int | None = None) -> DataFrame:
     """First job: count every token of the visible files' lines and write ``word<TAB>count`` lines.
 
     The counts are stored once as Parquet at ``table`` and returned from there.
+    ``part_files`` sets the number of text files; by default it follows the size of the counts.
     """
     check_table_output(output, lines, files)
     check_table_output(table, lines, files)
     word_frequencies(lines_of_visible_files(lines, files)).write.mode("overwrite").parquet(table)
     counts = lines.sparkSession.read.parquet(table)
-    write_counts(marks_last(counts), output, count_first=False)
+    write_counts(counts.repartition(part_files) if part_files else counts, output, count_first=False)
     return counts
 
 
@@ -105,11 +116,8 @@ def filter_folder(spark: SparkSession, input_path: str, output: str, k: int = 10
 def rank_lines_job(freq_lines: DataFrame, output: str, quarantine_path: str) -> DataFrame:
     """Tolerant second job: good word-first lines ranked by count, then word, then line id."""
     check_table_output(output, freq_lines)
-    parsed = parse_lines(freq_lines, count_first=False, keep=_KEEP)
-    quarantine(parsed, quarantine_path)
-    ranked = parsed.where(F.col("error").isNull()).select("line_id", "cnt", "word").orderBy(
-        F.desc("cnt"), F.asc("word"), F.asc("line_id")
-    )
+    good = split_lines(freq_lines, count_first=False, quarantine_path=quarantine_path)
+    ranked = good.select("line_id", "cnt", "word").orderBy(F.desc("cnt"), F.asc("word"), F.asc("line_id"))
     write_counts(ranked, output, count_first=True)
     return ranked
 
@@ -117,9 +125,7 @@ def rank_lines_job(freq_lines: DataFrame, output: str, quarantine_path: str) ->
 def filter_lines_job(ranked_lines: DataFrame, output: str, quarantine_path: str, k: int = 100) -> DataFrame:
     """Tolerant third job: good count-first lines whose count reaches the k-th good line's count."""
     check_table_output(output, ranked_lines)
-    parsed = parse_lines(ranked_lines, count_first=True, keep=_KEEP)
-    quarantine(parsed, quarantine_path)
-    good = parsed.where(F.col("error").isNull()).select("line_id", "cnt", "word")
+    good = split_lines(ranked_lines, count_first=True, quarantine_path=quarantine_path).select("line_id", "cnt", "word")
     kept = top_k_with_ties(good, k).orderBy(F.desc("cnt"), F.asc("word"), F.asc("line_id"))
     write_counts(kept, output, count_first=True)
     return kept
@@ -127,10 +133,10 @@ def filter_lines_job(ranked_lines: DataFrame, output: str, quarantine_path: str,
 
 def merge_count_lines(freq_lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """``[word, cnt, lines]``: good word-first lines of all runs merged per exact word."""
-    parsed = parse_lines(freq_lines, count_first=False, keep=_KEEP)
-    if quarantine_path is not None:
-        quarantine(parsed, quarantine_path)
-    good = parsed.where(F.col("error").isNull())
+    if quarantine_path is None:
+        good = parse_lines(freq_lines, count_first=False).where(F.col("error").isNull())
+    else:
+        good = split_lines(freq_lines, count_first=False, quarantine_path=quarantine_path)
     return good.groupBy("word").agg(exact_sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("lines"))
 
 

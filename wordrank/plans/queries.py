@@ -16,11 +16,12 @@ from wordrank.operators import approx, lines as line_ops, pairs, profile, rankin
 from wordrank.operators.frequencies import tokenize, word_frequencies as count_words
 from wordrank.operators.grouped import word_frequencies_by_file_attribute
 from wordrank.operators.keywords import keywords
-from wordrank.plans import jobs
+from wordrank.operators.backfill import backfill
+from wordrank.plans import jobs, rerun
 from wordrank.plans.totals_store import TotalsStore
 from wordrank.sources.count_files import read_ranked_counts, read_word_counts
 from wordrank.sources.corpus import read_corpus_table
-from wordrank.sources.writers import marks_last, write_counts as write_count_lines
+from wordrank.sources.writers import write_counts as write_count_lines
 from wordrank.tables import load, new_work_dir
 
 
@@ -364,6 +365,19 @@ def top_words_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.sort_by_count(read_ranked_counts(spark, out))
 
 
+def word_count_job_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops the counting job half way, runs it again over the same folder and returns its output: ``[word, cnt]``.
+
+    Fails unless the lines are those of a run that nothing disturbed.
+    """
+    return rerun.rerun_word_count(spark, tables_dir)
+
+
+def backfill_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded counting and top-words run carried out again over its own input: ``[run_id, word, cnt]``."""
+    return backfill(load(spark, tables_dir, "runs"), _files(spark, tables_dir), _lines(spark, tables_dir))
+
+
 def sort_by_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the sorting job over the word-first lines; fails naming a bad line if there is one."""
     out = new_work_dir(spark, "sort_by_count_job")
@@ -402,5 +416,5 @@ def count_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     every word, including words holding commas, quotes or non-ASCII text.
     """
     out = new_work_dir(spark, "count_file_round_trip")
-    write_count_lines(marks_last(_corpus_counts(spark, tables_dir)), out, count_first=False)
+    write_count_lines(_corpus_counts(spark, tables_dir), out, count_first=False)
     return read_word_counts(spark, out)
