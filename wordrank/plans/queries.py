@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordrank.functions.paths import is_visible
 from wordrank.operators import approx, lines as line_ops, pairs, profile, ranking, timeline, totals, validation
 from wordrank.operators.frequencies import tokenize, word_frequencies as count_words
 from wordrank.operators.grouped import word_frequencies_by_file_attribute
@@ -390,6 +391,26 @@ def filter_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.filter_job(load(spark, tables_dir, "ranked_lines"), out)
 
 
+def _lay_out(lines: DataFrame, folder: str) -> None:
+    """The lines of visible files as text files below ``folder``, one subfolder a file."""
+    rows = lines.where(is_visible("file_name")).select("file_name", "line_no", "line")
+    rows.sortWithinPartitions("file_name", "line_no").drop("line_no").write.partitionBy("file_name").text(folder)
+
+
+def sort_count_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the sorting job from one folder of text files to another: ``[cnt, word]`` in order."""
+    work = new_work_dir(spark, "sort_count_folder")
+    _lay_out(load(spark, tables_dir, "count_folder"), f"{work}/in")
+    return jobs.sort_folder(spark, f"{work}/in", f"{work}/out")
+
+
+def filter_ranked_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the filtering job from one folder of text files to another: ``[cnt, word]`` in order."""
+    work = new_work_dir(spark, "filter_ranked_folder")
+    _lay_out(load(spark, tables_dir, "ranked_folder"), f"{work}/in")
+    return jobs.filter_folder(spark, f"{work}/in", f"{work}/out")
+
+
 def rank_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tolerant sort job: good word-first lines ranked, ``[line_id, cnt, word]``; bad lines quarantined."""
     work = new_work_dir(spark, "rank_count_lines")
