@@ -8,12 +8,13 @@ Texts are compared with a few landmark strings only (Nyström's method): letter
 sequences that stand in many toxic texts of the sample and in hardly any clean
 one. A sentence's features are its words' kernel values with the landmarks, added
 up; a document scores as its worst sentence. Labels are known for whole documents,
-so training takes the currently worst sentence of each toxic one, and every
+so training takes those sentences of toxic ones that hold a word like a landmark, and every
 sentence of the clean ones, as labelled sentences.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -92,7 +93,8 @@ class Landmarks:
             self.codes = code_points(self.strings)
             self.letters = letter_sets(self.codes)
             different = np.bitwise_count(self.letters)
-            self.needed = different - (different >= 7)
+            edges = np.array([(BEGIN in s) + (FINISH in s) for s in self.strings])
+            self.needed = different - (different - edges >= 7)
             self.own = subsequence_kernel(self.codes, self.codes)
 
     def between(self) -> np.ndarray:
@@ -106,14 +108,15 @@ class Landmarks:
 
         It is 0 up to one half, so that long texts don't add up chance likenesses,
         and 1 from ``DECAY`` on, where one character is put in. More of them would fall
-        below one half, so a word's letters alone and every second character of it are
-        compared too; these count in full or not at all. A word without the landmark's letters isn't compared; one letter
-        may be missing from seven or more.
+        below one half, so a word's letters alone are compared too, and every second character
+        where the others are one or two different ones; these count in full or not at all. A word
+        without the landmark's letters isn't compared; one may be missing from seven or more.
         """
         out = np.zeros((len(words), len(self.strings)), dtype=np.float32)
         forms = [(k, marked(w), False) for k, w in enumerate(words)]
-        forms += [(k, marked(w.strip(_EDGES)[::2]), True) for k, w in enumerate(words) if len(w) >= 2 * LENGTH - 1]
-        forms += [(k, marked(_BETWEEN.sub("", w)), True) for k, w in enumerate(words) if _BETWEEN.search(w.strip(_EDGES))]
+        bare = [w.strip(_EDGES) for w in words]
+        forms += [(k, marked(w[::2]), True) for k, w in enumerate(bare) if len(w) >= 2 * LENGTH - 1 and len(set(w[1::2])) <= 2]
+        forms += [(k, marked(_BETWEEN.sub("", w)), True) for k, w in enumerate(words) if _BETWEEN.search(bare[k])]
         pieces = [(k, w[i : i + PIECE], thin) for k, w, thin in forms for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
         pieces.sort(key=lambda p: len(p[1]))
         for at in range(0, len(pieces), 4096):
@@ -134,6 +137,19 @@ def runs(word: str) -> set[str]:
     return {word[i : i + LENGTH] for i in range(len(word) - LENGTH + 1)} | {word[:n] for n in range(6, min(9, len(word)) + 1)}
 
 
+def is_telling(n: int, other: int, toxic: int, clean: int) -> bool:
+    """Whether ``n`` of ``toxic`` texts and ``other`` of ``clean`` ones are too many and too few for chance.
+
+    The share must be over 20 times as high, and the likelihood ratio to equal shares 1000 at least.
+    """
+    share = max(1, toxic) / (max(1, toxic) + max(1, clean))
+    if n * max(1, clean) <= 20 * other * max(1, toxic):
+        return False
+    both = n + other
+    ratio = n * np.log(n / both / share) + (other * np.log(other / both / (1 - share)) if other else 0.0)
+    return ratio >= np.log(1000)
+
+
 def find_landmarks(toxic: list[str], clean: list[str]) -> list[str]:
     """All letter sequences that stand in more toxic texts than chance explains, and in hardly any clean one.
 
@@ -161,23 +177,15 @@ def find_landmarks(toxic: list[str], clean: list[str]) -> list[str]:
             holders[marked(word)] += n
         return holders
 
-    def counted(holders: Counter[str]) -> Counter[str]:
-        total: Counter[str] = Counter()
-        for word, n in holders.items():
-            for r in runs(word):
-                total[r] += n
-        return total
-
-    holders, usual = holders_in(toxic), counted(holders_in(clean))
-    lift, least = 20 * max(1, len(toxic)) / max(1, len(clean)), 3
-    share = max(1, len(toxic)) / (max(1, len(toxic)) + max(1, len(clean)))
-
-    def evidence(n: int, other: int) -> float:
-        """The log-likelihood ratio of the observed shares to those of the texts."""
-        both = n + other
-        return n * np.log(n / both / share) + (other * np.log(other / both / (1 - share)) if other else 0.0)
-
-    odd = {r for r, n in counted(holders).items() if n >= least and n > lift * usual[r] and evidence(n, usual[r]) >= np.log(1000)}
+    holders, least = holders_in(toxic), 3
+    often: Counter[str] = Counter()
+    for word, n in holders.items():
+        often.update(dict.fromkeys(runs(word), n))
+    often = Counter({r: n for r, n in often.items() if n >= least})
+    usual: Counter[str] = Counter()
+    for word, n in holders_in(clean).items():
+        usual.update(dict.fromkeys(runs(word) & often.keys(), n))
+    odd = {r for r, n in often.items() if is_telling(n, usual[r], len(toxic), len(clean))}
     left = {w: n for w, n in holders.items() if runs(w) & odd}
     found: list[str] = []
     while True:
@@ -185,7 +193,7 @@ def find_landmarks(toxic: list[str], clean: list[str]) -> list[str]:
         for word, n in left.items():
             counts.update(dict.fromkeys(runs(word) & odd, n))
         grown, total = max(counts.items(), key=lambda c: (c[1], c[0]), default=("", 0))
-        if total < least or evidence(total, usual[grown]) < np.log(1000):
+        if total < least or not is_telling(total, usual[grown], len(toxic), len(clean)):
             break
         explained = {w: n for w, n in left.items() if grown in w}
         while len(grown) < 14:
@@ -249,16 +257,26 @@ class ToxicityModel:
 
 
 def fit_toxicity(texts: list[str], labels: np.ndarray, share: float) -> ToxicityModel:
-    """``share``: of toxic texts among all. Without landmarks, every text gets the probability ``share``."""
+    """``share``: of toxic texts among all. Without landmarks it is every text's probability, but less than one half."""
     split = [sentences(t) for t in texts]
     words = [{w for s in text for w in s} for text in split]
     toxic, clean = ([t for t, y in zip(texts, labels) if y == value] for value in (1, 0))
     marks = Landmarks(find_landmarks(toxic, clean))
+    odds = np.clip(share, 0.01, 0.49)
+    unknown = ToxicityModel(Landmarks([]), np.zeros(0), (0.0, float(np.log(odds / (1 - odds)))))
     if not marks.strings:
-        odds = np.clip(share, 0.01, 0.99)
-        return ToxicityModel(marks, np.zeros(0), (0.0, float(np.log(odds / (1 - odds)))))
+        return unknown
     vocabulary = list(set().union(*words))
     values = marks.features(vocabulary)
+    # Words that are only like a landmark may be usual. Then it tells nothing.
+    alike = {vocabulary[k]: values[k] >= 0.5 for k in np.flatnonzero((values >= 0.5).any(axis=1))}
+    none = np.zeros(len(marks.strings), dtype=bool)
+    holds = np.array([np.logical_or.reduce([alike[w] for w in text if w in alike], initial=False) | none for text in words])
+    counts = zip(holds[labels == 1].sum(axis=0).tolist(), holds[labels == 0].sum(axis=0).tolist())
+    telling = [k for k, (n, other) in enumerate(counts) if is_telling(n, other, len(toxic), len(clean))]
+    marks, values = Landmarks([marks.strings[k] for k in telling]), values[:, telling]
+    if not marks.strings:
+        return unknown
     # The clean words that are most like a landmark become landmarks too, to tell them apart.
     usual = Counter(w for text, y in zip(words, labels) if y == 0 for w in text)
     often = np.array([usual[w] for w in vocabulary])[:, None] * values
@@ -273,14 +291,10 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, share: float) -> Toxicity
     owner = np.array([k for k, text in enumerate(split) for _ in text])
     x = np.array([sum((known[w] for w in s if w in known), nothing) for text in split for s in text])
     y = labels[owner]
-    clean, weights = np.flatnonzero(y == 0), np.ones(len(marks.strings))
-    for _ in range(4):
-        order = np.lexsort((-(x @ weights), owner))
-        first = order[np.unique(owner[order], return_index=True)[1]]
-        worst = first[(y[first] == 1) & (x[first].sum(axis=1) > 0)]
-        rows = np.concatenate([worst, clean])
-        svm = fit_svm(x[rows] @ to_space, np.where(y[rows] == 1, 1.0, -1.0))
-        weights = to_space @ svm[:-1]
+    # A toxic text's sentences with a word like a landmark are toxic; nothing is known about its others.
+    rows = np.flatnonzero((y == 0) | (x.max(axis=1) >= 0.5))
+    svm = fit_svm(x[rows] @ to_space, np.where(y[rows] == 1, 1.0, -1.0))
+    weights = to_space @ svm[:-1]
     model = ToxicityModel(marks, weights, (0.0, 0.0))
     model.curve = calibrate(np.maximum(0.0, list(model.worst(texts))), labels, share)
     return model
@@ -290,9 +304,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200, ma
     """A model from ``labels`` (``[doc_id, toxic]``, 1 toxic and 0 clean) and the texts of ``docs``.
 
     It learns from at most ``per_class`` texts of each class, of at most
-    ``max_chars`` characters.
+    ``max_chars`` characters. One task does so, since the words of the sample take more
+    memory than Spark's driver may have.
     """
-    return fit_toxicity(*labelled_sample(docs, labels, "toxic", per_class, max_chars))
+    spark = docs.sparkSession
+    ship_package(spark)
+    texts, known, share = labelled_sample(docs, labels, "toxic", per_class, max_chars)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if rows := [b for b in batches if len(b)]:
+            sample = pd.concat(rows)
+            yield pd.DataFrame({"model": [pickle.dumps(fit_toxicity(list(sample["text"]), sample["label"].to_numpy(), share))]})
+
+    sample = spark.createDataFrame(list(zip(texts, known.tolist())), "text string, label double").coalesce(1)
+    found = sample.mapInPandas(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit_toxicity([], known, share)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity_score") -> DataFrame:
