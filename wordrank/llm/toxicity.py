@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -232,12 +233,15 @@ class ToxicityModel:
     landmarks: Landmarks
     weights: np.ndarray
     curve: tuple[float, float]
-    keep: int = 400_000
+    keep: int = 200_000
     _known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}}
 
+    def forget(self) -> None:
+        self._known.clear()
+
     def worst(self, texts: list[str]) -> Iterator[float]:
         """The score of each text's worst sentence; 0 at least, as for a text without words."""
         for at in range(0, len(texts), 200):
@@ -331,5 +335,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.score(list(texts)), dtype="float64")
+        # The worker goes on with other tasks, which need the memory.
+        model.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(column, F.pandas_udf(score, "double")(F.coalesce(F.col("text"), F.lit(""))))
