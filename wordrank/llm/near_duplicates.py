@@ -8,12 +8,15 @@ form one class.
 2. Each node gets a signature: two agree in a component with a probability equal
    to their overlap. Nodes with an equal band of components share a bucket.
 3. In each bucket every node is compared with two of its members, the lowest one
-   and one that changes from band to band, never with all others. The pairs are
-   verified on their whole bags, and the links joined to classes.
+   and one that changes from band to band, never with all others. It is also compared
+   with the central node of each rare shingle that it has: the one with the fewest
+   rarer shingles, which is most like the text that the others were copied from. The
+   pairs are verified on their whole bags, and the links joined to classes.
 4. Links between these classes are then found exactly: two near duplicates share
    one of their rarest shingles at least, so nodes of different classes that
-   share one are compared as well. Most near duplicates are in one class by then,
-   which keeps these pairs few.
+   share one are compared as well. How many rarer shingles each of them has limits
+   what they can share. An edited copy that is linked with nothing has too many, so it is
+   compared with few members of a large class.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
@@ -184,35 +187,85 @@ def _bags(needed: np.ndarray):
     return find
 
 
-def pairs_between(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def least_shared(size_a: Column, size_b: Column, threshold: float) -> Column:
+    """How many members bags of these sizes share at least if they overlap by ``threshold``."""
+    return threshold / (1 + threshold) * (size_a + size_b) - 1e-6
+
+
+def may_overlap(a: str, b: str, threshold: float) -> Column:
+    """Whether two bags can overlap by ``threshold`` if a member at ``at_a`` and ``at_b`` of their orders is the first they share."""
+    rest = F.least(F.col(f"size_{a}") - F.col(f"at_{a}"), F.col(f"size_{b}") - F.col(f"at_{b}"))
+    return rest >= least_shared(F.col(f"size_{a}"), F.col(f"size_{b}"), threshold)
+
+
+def _known_parts(several: np.ndarray):
+    """The rarest members of each bag, with 0 in place of those that no other bag has among its own."""
+
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for bags in batches:
+            yield bags.map(lambda parts: np.where(in_bitmap(several, parts.view(np.uint64)), parts, 0))
+
+    return find
+
+
+def shared_parts(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``[part, at_a, size_a, a, at_b, size_b, b]``: each rare member of a node ``a`` that others have too, and its central node ``b``.
+
+    ``nodes`` has ``[node, size, parts]``, ``parts`` being the rarest members of its bag in
+    order. Left out are those that come too late to be the first one shared with a near
+    duplicate, even with the smallest bag that has it.
+    """
+    # Most are in one bag only. A bitmap leaves nearly all of these out before the others are shuffled with their nodes.
+    several = nodes.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    several = stored(several.where("n > 1").select("part"), "parts")
+    bits = min(27, max(16, (16 * several.count()).bit_length()))
+    known = F.pandas_udf(_known_parts(bitmap(several, "part", bits)), "array<long>")(F.col("parts"))
+    parts = nodes.select(F.posexplode(known).alias("at_a", "part"), F.col("size").alias("size_a"), F.col("node").alias("a"))
+    parts = stored(parts.where("part != 0").join(several, "part", "left_semi"), "shared")
+    lists = parts.groupBy("part").agg(F.min("size_a").alias("least"), F.min(F.struct("at_a", "size_a", "a")).alias("central"))
+    parts = parts.join(lists, "part")
+    parts = parts.where(F.col("size_a") - F.col("at_a") >= least_shared(F.col("size_a"), F.col("least"), threshold))
+    central = [F.col(f"central.{c}_a").alias(f"{c}_b") for c in ("at", "size")]
+    return parts.select("part", "at_a", "size_a", "a", *central, F.col("central.a").alias("b"))
+
+
+def central_pairs(parts: DataFrame, threshold: float) -> DataFrame:
+    """``[a, b]``, ``a < b``: every node with the central ones of its rare members (``shared_parts``)."""
+    met = parts.where((F.col("a") != F.col("b")) & may_overlap("a", "b", threshold))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def pairs_between(parts: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """``[a, b]``, ``a < b``: all nodes of different classes that may overlap by ``threshold``.
 
-    ``nodes`` has ``[node, size, parts]``, ``parts`` being the rarest members of
-    its bag; ``roots`` the classes of more than one node, ``[node, root]``. Of two
-    bags, the one whose rarest members end first shares no more than those and
-    all its others, so pairs that share too few are left out.
+    ``parts`` comes from ``shared_parts``; ``roots`` are the classes of more than one node, ``[node, root]``.
     """
-    same = Window.partitionBy("part")
-    parts = nodes.select("node", "size", F.size("parts").alias("rare"), F.explode("parts").alias("part"))
-    parts = parts.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
-    parts = stored(parts.select("part", "node", "size", (F.col("size") - F.col("rare")).alias("rest")), "shared")
+    parts = parts.select("part", F.col("at_a").alias("at"), F.col("size_a").alias("size"), F.col("a").alias("node"))
     parts = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    parts = parts.withColumns(
-        {"low": F.min("root").over(same), "high": F.max("root").over(same), "cells": F.ceil(F.count("node").over(same) / CELL)}
-    ).where("low < high")
-    parts = stored(parts.select("part", "node", "size", "rest", "root", "cells"), "parts")
+    mixed = parts.groupBy("part").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count(F.lit(1)) / CELL).alias("cells")
+    )
+    parts = stored(parts.join(mixed.where("low < high").select("part", "cells"), "part"), "parts")
 
     def side(name: str, cell: Column) -> DataFrame:
-        return parts.select("part", cell.alias("cell"), *(F.col(c).alias(f"{c}_{name}") for c in ("node", "size", "rest", "root")))
+        return parts.select("part", cell.alias("cell"), F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("at", "size", "root")))
 
     # Every node has one cell of its shingle on the left and all of them on the right, so no task gets all pairs of a common one.
     left, right = side("a", F.expr("pmod(xxhash64(node), cells)")), side("b", F.explode(F.expr("sequence(0L, cells - 1)")))
-    close = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-    met = left.join(right, ["part", "cell"]).where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & close)
-    most = F.count(F.lit(1)) + F.max(F.greatest("rest_a", "rest_b"))
-    least = threshold / (1 + threshold) * F.max(F.col("size_a") + F.col("size_b")) - 1e-6
-    met = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg((most >= least).alias("enough"))
-    return met.where("enough").select("a", "b")
+    met = left.join(right, ["part", "cell"]).where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")))
+    return met.where(may_overlap("a", "b", threshold)).select("a", "b").distinct()
+
+
+def worth_verifying(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose rarest members don't rule out that they overlap by ``threshold``.
+
+    Of two bags, the one whose rarest members end first shares no more than those and all its others.
+    """
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "parts"))), side)
+    rest = F.greatest(F.col("size_a") - F.size("parts_a"), F.col("size_b") - F.size("parts_b"))
+    most = F.size(F.array_intersect("parts_a", "parts_b")) + rest
+    return pairs.where(most >= least_shared(F.col("size_a"), F.col("size_b"), threshold)).select("a", "b")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -286,9 +339,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         "signatures",
     )
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    roots = connected(verified(stored(candidate_pairs(nodes), "candidates"), texts, threshold))
-    rare = signed.groupBy("node").agg(F.any_value("size").alias("size"), F.any_value("parts").alias("parts"))
-    links = verified(stored(pairs_between(rare, roots, threshold), "candidates"), texts, threshold)
+    rare = stored(signed.groupBy("node").agg(F.any_value("size").alias("size"), F.any_value("parts").alias("parts")), "nodes")
+    parts = stored(shared_parts(rare, threshold), "shared")
+    central = worth_verifying(central_pairs(parts, threshold), rare, threshold)
+    pairs = candidate_pairs(nodes).unionByName(central).distinct()
+    roots = connected(verified(stored(pairs, "candidates"), texts, threshold))
+    pairs = worth_verifying(pairs_between(parts, roots, threshold), rare, threshold)
+    links = verified(stored(pairs, "candidates"), texts, threshold)
     known = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected(links.unionByName(known))
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
