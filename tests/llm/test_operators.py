@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordrank.llm import bpe, chat, decontamination, lattice_model, line_labels, near_duplicates, quality, shards, token_files, toxicity
+from wordrank.llm import bpe, chat, decontamination, lattice_model, line_labels, near_duplicates, quality, shards, shingles, token_files, toxicity
 
 FILES = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FILES, reason="TOKENIZER_DIR names no folder of tokenizer files")
@@ -160,6 +160,18 @@ def test_rules_count_as_stated_and_reject_boilerplate(spark, docs, empty):
     assert line_labels.apply_rules(empty, field).count() == 0
 
 
+def test_words_of_any_length_are_one_word(monkeypatch):
+    blob = "ab1" * 1_700_000
+    assert line_labels.base_counts(f"one {blob} two {blob}x")[0] == 4
+    first, second, third = shingles.word_numbers(f"{blob} {blob} {blob}x")
+    assert first == second != third
+    pick = random.Random(6)
+    texts = ["".join(pick.choice("abc" + " " * (k % 3)) for _ in range(k)) for k in range(120)]
+    whole = [shingles.word_numbers(t).tolist() for t in texts]
+    monkeypatch.setattr(shingles, "_PIECE", 8)
+    assert [shingles.word_numbers(t).tolist() for t in texts] == whole
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     pick, weights = random.Random(6), np.linspace(-2, 2, 12)
     for _ in range(100):

@@ -92,7 +92,7 @@ def fit_field(texts: list[list[list[int]]], labels: np.ndarray, passes: int = 6)
     weights, stay, step = np.zeros(len(FEATURES)), 0.0, 0.1
     for turn in range(passes):
         for k in np.random.default_rng(turn).permutation(len(texts)):
-            rows, y = texts[k][:200], labels[k]
+            rows, y = texts[k], labels[k]
             if not rows:
                 continue
             gains = np.array([weights[r].sum() for r in rows])

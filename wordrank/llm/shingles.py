@@ -1,7 +1,7 @@
 """Word shingles as 64-bit numbers, and bounded bitmaps to find rows worth sending.
 
 Words are runs of letters and digits, compared in lower case. Characters outside
-ASCII all count as letters. A word of over a million bytes is cut.
+ASCII all count as letters. Words can have any length.
 """
 
 from __future__ import annotations
@@ -46,7 +46,16 @@ def run_numbers(raw: np.ndarray, inside: np.ndarray) -> np.ndarray:
         end = len(raw)
         if end > 2 * _PIECE:
             breaks = np.flatnonzero(~inside[raw[_PIECE : 2 * _PIECE]])
-            end = _PIECE + int(breaks[0]) if len(breaks) else 2 * _PIECE
+            before = np.flatnonzero(~inside[raw[:_PIECE]])
+            if len(breaks):
+                end = _PIECE + int(breaks[0])
+            elif len(before):
+                end = int(before[-1]) + 1
+            else:
+                number, end = _first_run(raw, inside)
+                found.append(np.array([number], np.uint64))
+                raw = raw[end:]
+                continue
         piece, raw = raw[:end], raw[end:]
         edges = np.flatnonzero(np.diff(inside[piece], prepend=False, append=False))
         total = np.zeros(end + 1, np.uint64)
@@ -55,6 +64,21 @@ def run_numbers(raw: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return mix(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
+def _first_run(raw: np.ndarray, inside: np.ndarray) -> tuple[int, int]:
+    """The polynomial of a long run at the start of ``raw``, added up piece by piece, and where the run ends."""
+    total, factor, end = 0, int(_INVERSE[0]), 0
+    while end < len(raw):
+        piece = raw[end : end + _PIECE]
+        breaks = np.flatnonzero(~inside[piece])
+        size = int(breaks[0]) if len(breaks) else len(piece)
+        total += factor * int((_BYTE[piece[:size]] * _POWER[:size]).sum())
+        factor = factor * int(_POWER[_PIECE - 1]) % (1 << 64)
+        end += size
+        if len(breaks):
+            break
+    return total % (1 << 64), end
+
+
 def shingles(words: np.ndarray, length: int = SHINGLE) -> np.ndarray:
     """The number of every ``length`` words in a row; fewer words make no shingle."""
     count = len(words) - length + 1
