@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordrank.llm.workers import ship_package
+from wordrank.llm.workers import give_back_memory, ship_package
 
 # The last symbol of a word, with the end-of-word suffix, is a symbol of its own: moved up by this much.
 _LAST = 0x1000
@@ -189,6 +189,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         for texts in batches:
             yield pd.DataFrame({"ids": [_coder(tokenizer).encode(t).view("<i4") for t in texts]})
 

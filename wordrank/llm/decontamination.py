@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
-from wordrank.llm.workers import rows_in, ship_package, stored
+from wordrank.llm.workers import give_back_memory, rows_in, ship_package, stored
 
 HASHES = 48
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
@@ -73,6 +73,7 @@ def _items(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def _search(bands: np.ndarray, wanted: np.ndarray, groups: list[int]):
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         for texts in batches:
             hits, shared = [], []
             for text in texts:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
-from wordrank.llm.workers import rows_in, ship_package, stored
+from wordrank.llm.workers import give_back_memory, rows_in, ship_package, stored
 
 BANDS, ROWS = 24, 5
 # Shingles are counted in this many bins, to tell common from rare ones.
@@ -151,6 +151,7 @@ def _sign(usual: np.ndarray, threshold: float):
     """Each text's node, bands, size of its bag and the bag's rarest members."""
 
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         for texts in batches:
             nodes, bands, sizes, parts = [], [], [], []
             for at in range(0, len(texts), 256):
@@ -170,6 +171,7 @@ def _bags(needed: np.ndarray):
     """The bags of texts whose node may be needed, each once per task."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         sent = set()
         for rows in batches:
             nodes, bags = [], []

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def give_back_memory() -> None:
+    """Return to the system what earlier tasks of this Python worker left behind; called when a task begins."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a new table in the cluster's shared folder, and read from there.
 
