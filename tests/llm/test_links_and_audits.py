@@ -55,6 +55,12 @@ def components_by_pairs(rows: list[tuple], percent: int) -> dict:
     return {d: (len(s), top(d)) for d, s in sets.items()}
 
 
+def test_shingles_of_every_text_are_counted(spark):
+    texts = [" ".join(prose(k, 20)) for k in range(40)]
+    usual = similar_sets.usual_shingles(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert usual.sum() == sum(len(similar_sets.shingle_set(t)) for t in texts)
+
+
 def test_components_match_all_pairs(spark):
     base, long = prose(1, 150), prose(2, 2000)
     texts = [edited(base, k % 7, k) for k in range(150)] + [edited(long, k, k) for k in range(0, 120, 8)]

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wordrank.llm.near_duplicates import connected
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, run_numbers, shingles
-from wordrank.llm.workers import ship_package, stored
+from wordrank.llm.workers import give_back_memory, ship_package, stored
 
 SHINGLE = 3
 # Shingles are counted in this many bins, to tell common from rare ones.
@@ -81,21 +81,22 @@ def least_shared(size_a: Column, size_b: Column, percent: int) -> Column:
 
 
 def _count_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    give_back_memory()
     total = np.zeros(BINS, np.int64)
     for rows in batches:
-        for text in rows["text"]:
-            total += np.bincount((shingle_set(text) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+        for at in range(0, len(rows), 256):
+            found = np.concatenate([shingle_set(t) for t in rows["text"][at : at + 256]])
+            total += np.bincount((found % np.uint64(BINS)).astype(np.int64), minlength=BINS)
     used = np.flatnonzero(total)
     yield pd.DataFrame({"bin": used, "n": total[used]})
 
 
 def usual_shingles(texts: DataFrame) -> np.ndarray:
-    """How many shingles fall into each bin, from one text in eight: enough to tell common ones.
+    """How many shingles of all ``texts`` fall into each bin.
 
     It only sets the order of the shingles. Any order finds all links; this one keeps the lists short.
     """
-    part = texts.where(F.expr("pmod(xxhash64(text), 8) = 0"))
-    bins = part.mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    bins = texts.select("text").mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
     usual = np.zeros(BINS, np.int64)
     usual[bins["bin"].to_numpy(dtype=np.int64)] = bins["n"].to_numpy(dtype=np.int64)
     return usual
@@ -109,6 +110,7 @@ def _entries(usual: np.ndarray, percent: int):
         return found[np.lexsort((found, usual[(found % np.uint64(BINS)).astype(np.int64)]))[:count]].view(np.int64)
 
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         for texts in batches:
             sets = [shingle_set(t) for t in texts]
             yield pd.DataFrame(
@@ -127,6 +129,7 @@ def _wanted_sets(wanted: np.ndarray):
     """The sets of texts that may be wanted, each once per task."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         sent: set[int] = set()
         for rows in batches:
             rows = rows[in_bitmap(wanted, rows["text_hash"].to_numpy().view(np.uint64))].drop_duplicates("text_hash")
