@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wordrank.operators.frequencies import word_frequencies
 
@@ -12,10 +11,9 @@ def word_frequencies_by_file_attribute(lines: DataFrame, files: DataFrame, attr:
     """``[attr, word, cnt]``: word counts per value of a file attribute.
 
     With ``keep_unmatched`` lines whose file is unknown fall into the null
-    group; otherwise they are dropped. Words are counted per file first, so the
-    join moves one row per word and file instead of one per line, and adaptive
-    execution splits the share of a very large file.
+    group; otherwise they are dropped. Each line gets its value before the words
+    are counted, so a task holds one row per word and value, however many files
+    it reads. Adaptive execution splits the share of a very large file.
     """
-    per_file = word_frequencies(lines, by=["file_id"])
-    joined = per_file.join(files.select("file_id", attr), "file_id", "left" if keep_unmatched else "inner")
-    return joined.groupBy(attr, "word").agg(F.sum("cnt").cast("long").alias("cnt"))
+    known = lines.select("file_id", "text").join(files.select("file_id", attr), "file_id", "left" if keep_unmatched else "inner")
+    return word_frequencies(known, by=[attr])
