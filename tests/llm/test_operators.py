@@ -195,6 +195,12 @@ def test_signatures_estimate_the_weighted_overlap():
     assert not found[2].any()
 
 
+def test_shingle_bins_count_every_text(spark):
+    texts = [f"text {k} says that {k} comes after {k - 1} and before {k + 1}" for k in range(40)]
+    counted = near_duplicates.bin_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert counted.sum() == sum(near_duplicates.bag(shingles.word_numbers(t))[1].sum() for t in texts)
+
+
 def test_near_duplicates_form_classes(spark, docs, empty):
     texts = {k: prose(k, 100) for k in range(40)}
     for k in range(10):

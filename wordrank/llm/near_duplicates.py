@@ -118,6 +118,7 @@ def band_keys(signature: np.ndarray, rows: int = ROWS) -> np.ndarray:
 
 
 def _count_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    give_back_memory()
     total = np.zeros(BINS, np.int64)
     for rows in batches:
         for at in range(0, len(rows), 256):
@@ -139,9 +140,8 @@ def rarest(found: np.ndarray, usual: np.ndarray, threshold: float) -> np.ndarray
 
 
 def bin_counts(texts: DataFrame) -> np.ndarray:
-    """How many members of the texts' bags fall into each bin, from one text in eight: that is enough to tell common ones."""
-    part = texts.where(F.expr("pmod(xxhash64(text), 8) = 0"))
-    bins = part.mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    """How many members of the bags of all ``texts`` fall into each bin."""
+    bins = texts.select("text").mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
     usual = np.zeros(BINS, np.int64)
     usual[bins["bin"].to_numpy(dtype=np.int64)] = bins["n"].to_numpy(dtype=np.int64)
     return usual
