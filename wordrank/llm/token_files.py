@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordrank.llm.bpe import byte_symbols
-from wordrank.llm.workers import ship_package, stored
+from wordrank.llm.workers import give_back_memory, ship_package, stored
 
 ENTRY = np.dtype(
     [("doc_id", "<i8"), ("no_id", "<u4"), ("checksum", "<u4"), ("offset", "<u8"), ("length", "<u8"), ("ids", "<u8")]
@@ -101,6 +101,7 @@ _ENCODERS: dict[str, WordIds] = {}
 
 def _frames(tokenizer: str, end_id: int):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        give_back_memory()
         words = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordIds(tokenizer))
         squeeze, end = zstandard.ZstdCompressor(level=3).compress, np.array([end_id], dtype="<u4").tobytes()
         table, at = [], 0
@@ -165,6 +166,7 @@ def read_document(content: bytes, entry: np.void) -> np.ndarray:
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    give_back_memory()
     for files in batches:
         for file, content in zip(files["file"], files["content"]):
             table = seek_table(content)
