@@ -106,6 +106,15 @@ def accuracy(scored, labels, threshold=0.5):
     return sum((r["result"] >= threshold) == bool(r["label"]) for r in rows) / len(rows)
 
 
+def test_token_ids_are_returned_in_pieces(monkeypatch):
+    monkeypatch.setattr(bpe, "PIECE", 100)
+    coder = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["", *(prose(k, 40) for k in range(30)), prose(31, 300), ""]
+    pieces = [list(p["ids"]) for p in bpe.encoded_pieces(coder, texts)]
+    assert [i.tolist() for p in pieces for i in p] == [coder.encode(t).tolist() for t in texts]
+    assert len(pieces) > 5 and all(sum(map(len, p[:-1])) < 100 for p in pieces)
+
+
 def test_quality_learns_shouting_and_stuttering(spark, docs):
     texts, labels = labelled(spark, lambda k: prose(k, 80).upper().replace(" ", "!! ") if k % 4 == 1 else " ".join(w for w in prose(k, 8).split() for _ in range(9)))
     good = labels.select("doc_id", (1 - F.col("label")).alias("quality"))

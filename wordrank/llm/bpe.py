@@ -23,6 +23,8 @@ from wordrank.llm.workers import give_back_memory, ship_package
 
 # The last symbol of a word, with the end-of-word suffix, is a symbol of its own: moved up by this much.
 _LAST = 0x1000
+# Token ids go back to Spark in pieces of about this many: on the way each one is a Python object for a moment.
+PIECE = 1 << 18
 
 
 def byte_symbols() -> dict[int, str]:
@@ -180,6 +182,19 @@ def _coder(tokenizer: str) -> WordEncoder:
     return _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
 
 
+def encoded_pieces(coder: WordEncoder, texts: pd.Series) -> Iterator[pd.DataFrame]:
+    """The ids of each text, in order; a piece ends with the text that brings it to ``PIECE`` ids."""
+    ids, size = [], 0
+    for text in texts:
+        ids.append(coder.encode(text).view("<i4"))
+        size += len(ids[-1])
+        if size >= PIECE:
+            yield pd.DataFrame({"ids": ids})
+            ids, size = [], 0
+    if ids:
+        yield pd.DataFrame({"ids": ids})
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``[doc_id, ids]``: the token ids of every whole text.
 
@@ -191,7 +206,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         give_back_memory()
         for texts in batches:
-            yield pd.DataFrame({"ids": [_coder(tokenizer).encode(t).view("<i4") for t in texts]})
+            yield from encoded_pieces(_coder(tokenizer), texts)
 
     return _with_tokens(docs, encode, "ids array<int>").select("doc_id", "tokens.ids")
 
