@@ -225,6 +225,14 @@ def test_near_duplicates_form_classes(spark, docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_members_of_a_large_group_are_paired_with_two_others_each(spark):
+    # Made up: 24 bands that deal 300 nodes into three buckets each, a different way every time.
+    rows = [(n, [band * 10 + n // (band + 1) % 3 for band in range(24)]) for n in range(300)]
+    pairs = near_duplicates.candidate_pairs(spark.createDataFrame(rows, "node long, bands array<long>")).collect()
+    assert 299 <= len(pairs) <= 600 and all(r["a"] < r["b"] for r in pairs)
+    assert {n for r in pairs for n in r} == set(range(300))
+
+
 def test_edited_copies_are_one_class_with_their_original(spark):
     original, pick = [f"w{k}" for k in range(200)], random.Random(4)
     texts = [(0, " ".join(original))]

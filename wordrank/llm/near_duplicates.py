@@ -7,11 +7,12 @@ form one class.
 1. Equal texts become one node, so thousands of copies cost no more than one.
 2. Each node gets a signature: two agree in a component with a probability equal
    to their overlap. Nodes with an equal band of components share a bucket.
-3. In each bucket every node is compared with two of its members, the lowest one
-   and one that changes from band to band, never with all others. It is also compared
-   with the central node of each rare shingle that it has: the one with the fewest
-   rarer shingles, which is most like the text that the others were copied from. The
-   pairs are verified on their whole bags, and the links joined to classes.
+3. In each bucket every node meets two of its members, the lowest one and one that
+   changes from band to band, never all others. It also meets the central node of each
+   rare shingle that it has: the one with the fewest rarer shingles, which is most like
+   the text that the others were copied from. It is compared with the lowest node that it
+   met in each way and with the one that it met most often, so a large group costs a few
+   pairs a node. The pairs are verified on their whole bags, and the links joined to classes.
 4. Links between these classes are then found exactly: two near duplicates share
    one of their rarest shingles at least, so nodes of different classes that
    share one are compared as well. How many rarer shingles each of them has limits
@@ -231,10 +232,22 @@ def shared_parts(nodes: DataFrame, threshold: float) -> DataFrame:
     return parts.select("part", "at_a", "size_a", "a", *central, F.col("central.a").alias("b"))
 
 
+def likeliest(met: DataFrame) -> DataFrame:
+    """``[a, b]``, ``a < b``: of all that a node met (``[node, other]``), the one it met most often and the lowest one.
+
+    The first is most like it. The second is the same for most nodes of a large group, so it
+    holds the group together. More pairs would only find the same class again.
+    """
+    often = met.groupBy("node", "other").agg(F.count(F.lit(1)).alias("n"))
+    best = often.groupBy("node").agg(F.min("other").alias("lowest"), F.max_by("other", F.struct("n", "other")).alias("nearest"))
+    pairs = best.select("node", F.explode(F.array_distinct(F.array("lowest", "nearest"))).alias("other"))
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def central_pairs(parts: DataFrame, threshold: float) -> DataFrame:
-    """``[a, b]``, ``a < b``: every node with the central ones of its rare members (``shared_parts``)."""
+    """``[a, b]``, ``a < b``: every node with the likeliest of the central ones of its rare members (``shared_parts``)."""
     met = parts.where((F.col("a") != F.col("b")) & may_overlap("a", "b", threshold))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return likeliest(met.select(F.col("a").alias("node"), F.col("b").alias("other")))
 
 
 def pairs_between(parts: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -283,13 +296,12 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """``[a, b]``, ``a < b``, from ``[node, bands]``: in each bucket, every node with two of its members."""
+    """``[a, b]``, ``a < b``, from ``[node, bands]``: every node with the likeliest of those it meets, two in each bucket."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     other = F.max_by("node", F.xxhash64("node", "bucket"))
     pivots = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), other.alias("other"))
     pivots = pivots.where("first < last").select("bucket", F.array("first", "other").alias("pivots"))
-    pairs = members.join(pivots, "bucket").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
-    return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    return likeliest(members.join(pivots, "bucket").select("node", F.explode("pivots").alias("other")).where("node != other"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
