@@ -92,6 +92,8 @@ def test_encoder_equals_the_library(docs):
         assert coder.decode(coder.encode(text)).decode() == library.decode(ids, skip_special_tokens=False)
     tokens = bpe.encode_documents(docs, path)
     assert tokens.count() == len(ODD)
+    expected = [(r["doc_id"], coder.encode(r["text"] or "").tolist()) for r in docs.collect()]
+    assert sorted(map(repr, map(tuple, tokens.collect()))) == sorted(map(repr, expected))
     assert {r["text"] for r in bpe.decode_documents(tokens, path).where("doc_id in (2, 3)").collect()} == {""}
 
 
@@ -115,6 +117,22 @@ def test_token_ids_are_returned_in_pieces(monkeypatch):
     assert len(pieces) > 5 and all(sum(map(len, p[:-1])) < 100 for p in pieces)
 
 
+def test_encoder_forgets_rare_words_only():
+    coder = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=100)
+    encoded, encode = [], coder.merges.encode
+    coder.merges.encode = lambda word: encoded.append(word) or encode(word)
+    for k in range(60):
+        # Made-up words: one that returns in every text, ten that never do.
+        coder.encode(" ".join(["usual", *(f"rare{'abcdefghij'[j]}{'x' * k}" for j in range(10))]))
+        assert len(coder) + len(coder.earlier) <= 100 + 2 * 11
+    assert sum(word.startswith("usua") for word in encoded) == 1
+
+
+def test_hashing_tables_take_little_memory():
+    # Every worker that hashes words has its own.
+    assert shingles._POWER.nbytes + shingles._INVERSE.nbytes < 4_000_000
+
+
 def test_quality_learns_shouting_and_stuttering(spark, docs):
     texts, labels = labelled(spark, lambda k: prose(k, 80).upper().replace(" ", "!! ") if k % 4 == 1 else " ".join(w for w in prose(k, 8).split() for _ in range(9)))
     good = labels.select("doc_id", (1 - F.col("label")).alias("quality"))

@@ -12,19 +12,21 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from wordrank.llm.workers import give_back_memory, ship_package
 
 # The last symbol of a word, with the end-of-word suffix, is a symbol of its own: moved up by this much.
 _LAST = 0x1000
-# Token ids go back to Spark in pieces of about this many: on the way each one is a Python object for a moment.
-PIECE = 1 << 18
+# Token ids go back to Spark in pieces of about this many, so a worker never holds those of a whole batch.
+PIECE = 1 << 16
 
 
 def byte_symbols() -> dict[int, str]:
@@ -91,7 +93,7 @@ class Merges:
                     pair = (out[-1], token)
                     fits = self.fitting.get(pair)
                     if fits is None:
-                        if len(self.fitting) > 1_000_000:
+                        if len(self.fitting) > 100_000:
                             self.fitting.clear()
                         fits = self.fitting[pair] = self.fit(*pair)
                     if fits:
@@ -116,7 +118,8 @@ class WordEncoder(dict):
     Works as the tokenizers library does: texts are composed (NFC) and
     lower-cased, the file's pattern finds the words, and the strings of special
     tokens give these tokens. As no word holds a space, the dictionary keeps the
-    ids of about ``keep`` space-separated parts.
+    ids of about ``keep`` space-separated parts, half of them in ``earlier``: parts that
+    return are taken from there, and the others go when the dictionary is full again.
     """
 
     def __init__(self, path: str, keep: int = 900_000):
@@ -126,6 +129,7 @@ class WordEncoder(dict):
             config = json.load(f)
         model = config["model"]
         self.suffix, self.keep = model["end_of_word_suffix"] or "", keep
+        self.earlier: dict[str, bytes] = {}
         self.merges = Merges(model["vocab"], [tuple(m) for m in model["merges"]], self.suffix)
         pattern = config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
@@ -139,6 +143,9 @@ class WordEncoder(dict):
         self.offsets = self.lengths.cumsum() - self.lengths
 
     def __missing__(self, part: str) -> bytes:
+        if (known := self.earlier.pop(part, None)) is not None:
+            self[part] = known
+            return known
         letters = part.rstrip(".,;:!?")
         if letters != part and letters.lower().isalpha():
             # The pattern parts letters from punctuation.
@@ -161,7 +168,8 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) > self.keep:
+        if len(self) > self.keep // 2:
+            self.earlier = self.copy()
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
@@ -178,11 +186,15 @@ class WordEncoder(dict):
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _coder(tokenizer: str) -> WordEncoder:
-    return _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
+def _coder(tokenizer: str, keep: int = 900_000) -> WordEncoder:
+    """The worker's encoder for this file, which remembers about ``keep`` parts from now on."""
+    if tokenizer not in _ENCODERS:
+        _ENCODERS[tokenizer] = WordEncoder(tokenizer)
+    _ENCODERS[tokenizer].keep = keep
+    return _ENCODERS[tokenizer]
 
 
-def encoded_pieces(coder: WordEncoder, texts: pd.Series) -> Iterator[pd.DataFrame]:
+def encoded_pieces(coder: WordEncoder, texts: Iterable[str]) -> Iterator[pd.DataFrame]:
     """The ids of each text, in order; a piece ends with the text that brings it to ``PIECE`` ids."""
     ids, size = [], 0
     for text in texts:
@@ -195,20 +207,31 @@ def encoded_pieces(coder: WordEncoder, texts: pd.Series) -> Iterator[pd.DataFram
         yield pd.DataFrame({"ids": ids})
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, keep: int = 100_000) -> DataFrame:
     """``[doc_id, ids]``: the token ids of every whole text.
 
     ``tokenizer`` is a file of the kind that ``WordEncoder`` reads, on a path
     that the workers can open. A null text is empty; an empty one has no ids.
-    Repeated rows and null document ids are kept, other columns ignored.
+    Repeated rows and null document ids are kept, other columns ignored. Each
+    worker remembers the ids of about ``keep`` words, in some 200 bytes each; more
+    save time where rare words return.
     """
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        give_back_memory()
-        for texts in batches:
-            yield from encoded_pieces(_coder(tokenizer), texts)
+    ship_package(docs.sparkSession)
 
-    return _with_tokens(docs, encode, "ids array<int>").select("doc_id", "tokens.ids")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
+        for rows in batches:
+            at = 0
+            # Only one text at a time becomes a Python string.
+            for piece in encoded_pieces(_coder(tokenizer, keep), (t.as_py() for t in rows.column("text"))):
+                ends = piece["ids"].map(len).cumsum()
+                ids = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(np.concatenate(piece["ids"].tolist())))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").slice(at, len(piece)), ids], names=["doc_id", "ids"])
+                at += len(piece)
+
+    texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    return texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", ArrayType(IntegerType())))
 
 
 def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:

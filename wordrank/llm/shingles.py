@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 # Texts are hashed in pieces of about this many bytes. Powers of an odd number, and those of its inverse.
-_PIECE = 1 << 20
+_PIECE = 1 << 16
 _POWER = np.cumprod(np.full(2 * _PIECE, _MIX[0]))
 _INVERSE = np.cumprod(np.full(2 * _PIECE, np.uint64(pow(int(_MIX[0]), -1, 1 << 64))))
 
