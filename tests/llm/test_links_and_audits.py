@@ -4,14 +4,17 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wordrank.llm import filter_audit, similar_sets, token_alignment
+from wordrank.llm.shingles import bitmap
 
 FILES = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FILES, reason="TOKENIZER_DIR names no folder of tokenizer files")
@@ -156,3 +159,15 @@ def test_audit_matches_filters_applied_in_every_order(spark):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in filter_audit.audit_filters(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()}
     assert got == {k: (*v, share[k[0], k[1][k[2] - 1]]) for k, v in expected.items()}
     assert filter_audit.audit_filters(docs.where("false"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).count() == 0
+
+
+def test_a_full_bitmap_reaches_the_driver_in_little_memory(spark):
+    numbers = spark.range(1 << 18).select((F.col("id") * 64).alias("n"))
+    tracemalloc.start()
+    try:
+        found = bitmap(numbers, "n", 24)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == 1).all()
+    assert peak < 8 * found.nbytes

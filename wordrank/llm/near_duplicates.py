@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, shingles, word_numbers
-from wordrank.llm.workers import give_back_memory, rows_in, ship_package, stored
+from wordrank.llm.workers import columns, give_back_memory, rows_in, ship_package, stored
 
 BANDS, ROWS = 24, 5
 # Shingles are counted in this many bins, to tell common from rare ones.
@@ -142,9 +142,9 @@ def rarest(found: np.ndarray, usual: np.ndarray, threshold: float) -> np.ndarray
 
 def bin_counts(texts: DataFrame) -> np.ndarray:
     """How many members of the bags of all ``texts`` fall into each bin."""
-    bins = texts.select("text").mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    bins, n = columns(texts.select("text").mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")))
     usual = np.zeros(BINS, np.int64)
-    usual[bins["bin"].to_numpy(dtype=np.int64)] = bins["n"].to_numpy(dtype=np.int64)
+    usual[bins] = n
     return usual
 
 

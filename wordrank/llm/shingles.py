@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordrank.llm.workers import columns
+
 SHINGLE = 5
 _MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -97,13 +99,13 @@ def bitmap(numbers: DataFrame, column: str, bits: int = 24) -> np.ndarray:
     whatever the table's size. A larger table only lets more other values pass.
     """
     low = F.col(column).bitwiseAND((1 << bits) - 1)
-    words = (
-        numbers.groupBy(F.shiftright(low, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("set"))
-        .toPandas()
+    word, value = columns(
+        numbers.groupBy(F.shiftright(low, 6).alias("word")).agg(
+            F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("set")
+        )
     )
     found = np.zeros(1 << (bits - 6), np.uint64)
-    found[words["word"].to_numpy(dtype=np.int64)] = words["set"].to_numpy(dtype=np.int64).view(np.uint64)
+    found[word] = value.view(np.uint64)
     return found
 
 

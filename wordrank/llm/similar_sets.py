@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wordrank.llm.near_duplicates import connected
 from wordrank.llm.shingles import bitmap, in_bitmap, mix, run_numbers, shingles
-from wordrank.llm.workers import give_back_memory, ship_package, stored
+from wordrank.llm.workers import columns, give_back_memory, ship_package, stored
 
 SHINGLE = 3
 # Shingles are counted in this many bins, to tell common from rare ones.
@@ -96,9 +96,9 @@ def usual_shingles(texts: DataFrame) -> np.ndarray:
 
     It only sets the order of the shingles. Any order finds all links; this one keeps the lists short.
     """
-    bins = texts.select("text").mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    bins, n = columns(texts.select("text").mapInPandas(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")))
     usual = np.zeros(BINS, np.int64)
-    usual[bins["bin"].to_numpy(dtype=np.int64)] = bins["n"].to_numpy(dtype=np.int64)
+    usual[bins] = n
     return usual
 
 

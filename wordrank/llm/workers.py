@@ -8,6 +8,7 @@ import tempfile
 import zipfile
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def columns(df: DataFrame) -> list[np.ndarray]:
+    """The columns of ``df``, numbers without nulls, on the driver.
+
+    They come as Arrow batches: as rows, each number would become an object, which
+    takes some twenty times the memory, in the JVM and again in Python.
+    """
+    return [column.to_numpy() for column in df.toArrow().columns]
+
+
 def rows_in(docs: DataFrame, listed: DataFrame, keep: bool) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and text are listed (``[doc_id, text_hash]``), or with ``keep`` false the others.
 
